@@ -42,7 +42,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "lakeshore", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings above; used by the command line and tests."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
