@@ -30,7 +30,30 @@ SCALE_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per Spark application.
+
+    Operators that run Python on the executors (``mapInArrow``) refer to functions of
+    this package; the package is zipped and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="lakeshore-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "lakeshore"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="lakeshore")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
+    ship_package(spark)
     for key, value in RESULT_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in SCALE_SETTINGS.items():
