@@ -37,7 +37,8 @@ def drop_null_type_fields(df: DataFrame) -> DataFrame:
 def stamp_lineage(df: DataFrame, loaded_at: Column, loaded_col: str,
                   source: Column | None = None, source_col: str | None = None) -> DataFrame:
     """Add the load time and, when given, the row's origin."""
-    out = df.withColumn(loaded_col, loaded_at.cast("timestamp"))
+    stamp = loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)
+    out = df.withColumn(loaded_col, stamp.cast("timestamp"))
     if source is not None and source_col:
         out = out.withColumn(source_col, source)
     return out

@@ -203,3 +203,23 @@ def empty_extract_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         prof = K.emptiness_profile(read_table(spark, tables_dir, name), name)
         out = prof if out is None else out.unionByName(prof)
     return out
+
+
+# Reference SQL (DuckDB dialect) for the extract reports.
+CUSTOMERS_PER_SALESREP_SQL = """
+SELECT defaultsalesrepid AS salesrep_id, count(DISTINCT legacycustomerid) AS customers, count(*) AS row_count,
+       defaultsalesrepid IN (SELECT legacysalesrepid FROM salesrep_extract WHERE legacysalesrepid IS NOT NULL)
+         AS known
+FROM customer_extract
+WHERE legacycustomerid IS NOT NULL AND legacycustomerid <> ''
+  AND defaultsalesrepid IS NOT NULL AND defaultsalesrepid <> ''
+GROUP BY defaultsalesrepid
+"""
+
+CUSTOMERS_WITHOUT_FARMS_SQL = """
+SELECT legacycustomerid, max(dt) AS last_dt, count(*) AS row_count
+FROM customer_extract
+WHERE legacycustomerid IS NOT NULL AND legacycustomerid <> ''
+  AND legacycustomerid NOT IN (SELECT customerid FROM farm_extract WHERE customerid IS NOT NULL)
+GROUP BY legacycustomerid
+"""

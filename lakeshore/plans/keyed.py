@@ -82,3 +82,15 @@ def reconciliation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("is_rejected"), F.lit(False))).alias("rejected"),
         F.min(F.when(unrec, F.col("appended_at"))).alias("oldest_unreconciled"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the reconciliation backlog.
+RECONCILIATION_BACKLOG_SQL = """
+SELECT k.entity, count(*) AS row_count,
+       count(*) FILTER (WHERE master_id IS NULL) AS unreconciled,
+       count(*) FILTER (WHERE master_id IS NOT NULL AND reconciled_at IS NOT NULL) AS reconciled,
+       count(*) FILTER (WHERE coalesce(is_rejected, false)) AS rejected,
+       min(appended_at) FILTER (WHERE master_id IS NULL) AS oldest_unreconciled
+FROM keyed_documents k JOIN lake_entities e ON e.entity = k.entity AND e.tracked
+GROUP BY k.entity
+"""

@@ -357,3 +357,54 @@ def snapshot_series_summary(spark: SparkSession, tables_dir: str, layout: LakeLa
         "entity", "region", "files", "full_files", "delta_files", "update_files", "bad_names", "full_date",
         "compat_full", F.coalesce("selected", F.lit(0)).alias("selected"),
         F.coalesce("compat_selected", F.lit(0)).alias("compat_selected"))
+
+
+# --- masked mirror ----------------------------------------------------------------------------
+
+def mask_snapshot_mirror(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Masked copy of every snapshot array file under the mirror prefix.
+
+    Elements are masked by their entity's policy and written, in source order, as
+    one JSON array per mirror file. Files that are not arrays, or whose entity has
+    no policy, are reported and never copied. Returns ``path, pos, record``.
+    """
+    from lakeshore.sinks.files import write_json_arrays
+    from lakeshore.streaming.jobs import masked_elements, snapshot_policies
+
+    prepare(spark)
+    out = out_dir or run_dir(spark, "mask_snapshot_mirror")
+    files = read_table(spark, tables_dir, "snapshot_files").select("path", "body").where(
+        F.col("path").startswith(layout.internal_root) & F.col("path").endswith(".json"))
+    files = files.withColumn("entity", F.split(F.substring("path", len(layout.internal_root) + 1, 1 << 30), "/")[0])
+    policies = snapshot_policies(spark, tables_dir)
+    report = files.select("path", "entity", S.is_array_file(F.col("body")).alias("is_array")).where(
+        ~F.col("is_array") | ~F.col("entity").isin(*policies)).withColumn(
+        "reason", F.when(~F.col("is_array"), F.lit("not_array")).otherwise(F.lit("no_policy")))
+    sink.replace_table(report, f"{out}/rejected_files")
+    masked = masked_elements(files.where(F.col("entity").isin(*policies)), policies, layout)
+    sink.replace_table(masked, f"{out}/mirror_elements")
+    written = sink.read_back(spark, f"{out}/mirror_elements")
+    sink.replace_table(write_json_arrays(written, f"{out}/files"), f"{out}/mirror_files")
+    return written.select("path", "pos", "record")
+
+
+# Reference SQL (DuckDB dialect) for snapshot file selection.
+SELECT_SNAPSHOT_FILES_SQL = r"""
+WITH s AS (
+  SELECT path, parts[1] AS entity, parts[2] AS region, parts[3] AS name
+  FROM (SELECT path, string_split(substr(path, length('s3://lake-demo-landing/internal/') + 1), '/') AS parts
+        FROM snapshot_files WHERE starts_with(path, 's3://lake-demo-landing/internal/'))
+  WHERE len(parts) = 3),
+k AS (
+  SELECT *, nullif(regexp_extract(name, '^(FULL|DELTA|UPDATE)_(\d{2}-\d{2}-\d{4})\.json$', 1), '') AS kind,
+         CAST(try_strptime(regexp_extract(name, '^(FULL|DELTA|UPDATE)_(\d{2}-\d{2}-\d{4})\.json$', 2), '%m-%d-%Y')
+              AS DATE) AS file_date
+  FROM s),
+f AS (SELECT entity, region, max(file_date) AS full_date FROM k WHERE kind = 'FULL' AND file_date IS NOT NULL
+      GROUP BY ALL)
+SELECT k.entity, k.region, k.path, k.kind, k.file_date, f.full_date
+FROM k JOIN f ON k.entity = f.entity AND k.region = f.region
+WHERE k.kind IS NOT NULL AND k.file_date IS NOT NULL
+  AND ((k.kind = 'FULL' AND k.file_date = f.full_date) OR (k.kind <> 'FULL' AND k.file_date >= f.full_date))
+"""
