@@ -19,6 +19,7 @@ from lakeshore.functions.json import (
 )
 from lakeshore.functions.paths import below, entity_and_file
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
+from lakeshore.operators.util import spread
 
 STATUSES = ("ok", "empty", "malformed", "missing_id")
 
@@ -66,19 +67,30 @@ def triage(docs: DataFrame, body: str = "body", entity: str = "entity") -> DataF
     * missing_id: no object under the key equal to the entity (case-sensitive),
       or its ``id`` is absent or null;
     * ok: ``id`` is the string as is, a number as written, other values as JSON.
+
+    Each body is parsed once into a variant; the checks read that column.
     """
     b, e = F.col(body), F.col(entity)
-    parsed = parse_single_json(b)
-    record, id_value = _record(b, e)
-    has_id = variant_object(record).isNotNull() & id_value.isNotNull() & ~variant_is_null(id_value)
+    one = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), b, F.lit(",null]")))
+    staged = (
+        spread(docs)
+        .withColumn("_v", F.try_parse_json(b))
+        .withColumn("_valid", F.coalesce((one == 1) & (two == 2) & F.col("_v").isNotNull(), F.lit(False)))
+        .withColumn("_rec", F.when(F.col("_valid"), F.try_element_at(variant_object(F.col("_v")), e)))
+        .withColumn("_idv", F.try_element_at(variant_object(F.col("_rec")), F.lit("id")))
+    )
+    has_id = F.col("_idv").isNotNull() & ~variant_is_null(F.col("_idv"))
     status = (
         F.when(empty_body(b), F.lit("empty"))
-        .when(parsed.isNull(), F.lit("malformed"))
+        .when(~F.col("_valid"), F.lit("malformed"))
         .when(~F.coalesce(has_id, F.lit(False)), F.lit("missing_id"))
         .otherwise(F.lit("ok"))
     )
-    return docs.withColumn("status", status).withColumn(
-        "id", F.when(F.col("status") == "ok", variant_text(id_value))
+    return (
+        staged.withColumn("status", status)
+        .withColumn("id", F.when(F.col("status") == "ok", variant_text(F.col("_idv"))))
+        .drop("_v", "_valid", "_rec", "_idv")
     )
 
 

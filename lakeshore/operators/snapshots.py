@@ -24,6 +24,7 @@ from lakeshore.functions.json import (
 )
 from lakeshore.functions.paths import below
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
+from lakeshore.operators.util import spread
 
 # Required record fields, in the order the target tables list them.
 FARM_FIELDS = ("InternalId", "Id", "Name", "AccountName", "AccountId", "AccountActive", "Acres", "State",
@@ -108,7 +109,7 @@ def array_elements(files: DataFrame) -> DataFrame:
     Adds ``pos`` (0-based), ``value`` (variant) and ``text`` (the element as written:
     objects as JSON text, strings unquoted, JSON null as NULL). Other files give no rows.
     """
-    parsed = files.withColumn("_v", variant_array(parse_single_json(F.col("body")))).where(F.col("_v").isNotNull())
+    parsed = spread(files).withColumn("_v", variant_array(parse_single_json(F.col("body")))).where(F.col("_v").isNotNull())
     zipped = F.arrays_zip(F.col("_v").alias("value"), element_texts(F.col("body")).alias("text"))
     return parsed.select(*[c for c in files.columns if c != "body"], F.posexplode(zipped).alias("pos", "_e")).select(
         "*", F.col("_e.value").alias("value"), F.col("_e.text").alias("text")

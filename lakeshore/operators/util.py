@@ -18,3 +18,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work (JSON parsing) over every core.
+
+    A scan yields one task per file split; when that is fewer than the cluster's
+    default parallelism (a few large files, or one row group) the rows are
+    redistributed round-robin. A large input already has enough splits and is left
+    as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
