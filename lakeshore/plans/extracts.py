@@ -71,47 +71,54 @@ def salesrep_rows(extract: DataFrame, rules: list[X.MaskRule], loaded_at) -> Dat
                                                        {"rowloadedat": "timestamp"}))
 
 
-def _append_counted(spark: SparkSession, rows: DataFrame, source: DataFrame, target: str, name: str) -> DataFrame:
-    """Append ``rows`` to ``target`` and record rows read and written in ``<target>_audit``."""
-    seen = Observation(f"{name}_read")
+def _append_counted(spark: SparkSession, rows: DataFrame, read_obs: Observation, target: str,
+                    name: str) -> DataFrame:
+    """Append ``rows`` to ``target`` and record rows read and written in ``<target>_audit``.
+
+    Both counts are observed on the write itself (``df.observe``), so the extract is
+    scanned once.
+    """
     wrote = Observation(f"{name}_written")
-    source_counted = source.observe(seen, F.count(F.lit(1)).alias("rows"))
-    del source_counted  # the read count is observed on the written plan below
-    out = rows.observe(wrote, F.count(F.lit(1)).alias("rows"))
-    sink.append(out, target)
-    written = wrote.get["rows"]
-    audit = spark.createDataFrame([(name, written, written)], "job string, rows_read long, rows_written long")
+    sink.append(rows.observe(wrote, F.count(F.lit(1)).alias("rows")), target)
+    audit = spark.createDataFrame([(name, read_obs.get["rows"], wrote.get["rows"])],
+                                  "job string, rows_read long, rows_written long")
     sink.append(audit.withColumn("run_at", F.current_timestamp()), f"{target}_audit")
     return sink.read_back(spark, target)
 
 
+def _observed(extract: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    seen = Observation(f"{name}_read")
+    return extract.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def import_customers(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Import every ``dt`` partition of the customer extract into the customer target table."""
     prepare(spark)
     source = table_path(tables_dir, "customer_extract")
     refresh_partitions(spark, source)
-    extract = read_extract(spark, source)
+    extract, seen = _observed(read_extract(spark, source), "import_customers")
     rows = customer_rows(extract, _rules(spark, tables_dir, "customer"), _now(now))
     out = out_dir or run_dir(spark, "import_customers")
-    return _append_counted(spark, rows, extract, f"{out}/customer", "import_customers")
+    return _append_counted(spark, rows, seen, f"{out}/customer", "import_customers")
 
 
 def import_farms(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Import the farm extract (all partitions and subfolders) into the farm target table."""
     prepare(spark)
-    extract = read_extract(spark, table_path(tables_dir, "farm_extract"), recurse=True)
+    extract, seen = _observed(read_extract(spark, table_path(tables_dir, "farm_extract"), recurse=True),
+                              "import_farms")
     rows = farm_rows(extract, _rules(spark, tables_dir, "farm_extract"), _now(now))
     out = out_dir or run_dir(spark, "import_farms")
-    return _append_counted(spark, rows, extract, f"{out}/farm", "import_farms")
+    return _append_counted(spark, rows, seen, f"{out}/farm", "import_farms")
 
 
 def import_salesreps(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Import the sales-rep extract into the sales-rep target table."""
     prepare(spark)
-    extract = read_extract(spark, table_path(tables_dir, "salesrep_extract"))
+    extract, seen = _observed(read_extract(spark, table_path(tables_dir, "salesrep_extract")), "import_salesreps")
     rows = salesrep_rows(extract, _rules(spark, tables_dir, "salesrep"), _now(now))
     out = out_dir or run_dir(spark, "import_salesreps")
-    return _append_counted(spark, rows, extract, f"{out}/salesrep", "import_salesreps")
+    return _append_counted(spark, rows, seen, f"{out}/salesrep", "import_salesreps")
 
 
 def _has_text(c) -> F.Column:
