@@ -7,6 +7,9 @@ value changes results:
 * repeated JSON object keys keep the last value (for both ``parse_json`` and
   JSON-to-map parsing), as the source systems' parser does;
 * adaptive execution is on, so shuffle partitions coalesce and skewed joins split.
+
+It also registers the shared folder (:func:`shared_dir`) as the checkpoint folder,
+which ``DataFrame.checkpoint`` needs.
 """
 
 from __future__ import annotations
@@ -54,6 +57,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def prepare(spark: SparkSession) -> SparkSession:
     ship_package(spark)
+    shared_dir(spark)
     for key, value in RESULT_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in SCALE_SETTINGS.items():
