@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 WINDOW, END_ID = 4096, 2
 VOCABULARY = "word_bpe_49k.json"
-#: Pieces packed together. The last sequences of each such group are less full.
-GROUP_ROWS = 20_000
+#: Bytes of text packed together, on average. The last sequences of each such group are less full.
+GROUP_BYTES = 64 << 20
 #: Words whose ids a task remembers at a time.
 REMEMBERED = 400_000
 
@@ -96,8 +97,12 @@ class WordIds:
             return b"".join([self.known[w] for w in words])
 
 
+def _short(ids: bytes) -> bytes:
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
 def tokenized_pieces(documents: DataFrame, vocabulary_dir: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Full windows and the rest of each document: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, and ``ids`` (little-endian, 4 bytes each) if asked for."""
+    """Full windows and the rest of each document: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, and ``ids`` (little-endian, 2 bytes each) if asked for."""
     path = os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     with open(path, encoding="utf-8") as f:
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -114,7 +119,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary_dir: str | None = None, wi
                 ids = ids_of(text or "") + end
                 for at in range(0, len(ids), 4 * WINDOW):
                     piece = ids[at:at + 4 * WINDOW]
-                    rows.append((doc_id, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, *[piece] * with_ids))
+                    rows.append((doc_id, at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, *[_short(piece)] * with_ids))
             kinds = [batch.schema.field("doc_id").type, *[pa.int64()] * 4, *[pa.binary()] * with_ids]
             columns = list(zip(*rows)) or [[]] * len(kinds)
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", *names, *["ids"] * with_ids])
@@ -131,10 +136,8 @@ def pack_documents(documents: DataFrame, vocabulary_dir: str | None = None, with
 
     Pieces are packed in groups of bounded size, dealt by what they hold, so groups are packed at the same time and no piece waits for all others.
     """
-    from lakeshore.llm.common import staged
-
-    pieces = staged(tokenized_pieces(documents, vocabulary_dir, with_ids), "pieces")
-    groups = pieces.count() // GROUP_ROWS + 1
+    pieces = tokenized_pieces(documents, vocabulary_dir, with_ids)
+    groups = (documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0) // GROUP_BYTES + 1
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = best_fit_decreasing(group["length"].tolist())
@@ -142,6 +145,6 @@ def pack_documents(documents: DataFrame, vocabulary_dir: str | None = None, with
         return group.drop(columns="group").assign(sequence_id=[first + s for s in sequence], offset=offset)
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    # Copies have the same ids; the row's place in its file's order parts them.
+    # The row's place in its partition also spreads copies.
     spread = F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(groups))
     return pieces.withColumn("group", spread).groupBy("group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
