@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +23,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text packed together, on average. The last sequences of each such group are less full.
 GROUP_BYTES = 64 << 20
 #: Words whose ids a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class OpenSequences:
@@ -82,7 +83,7 @@ class WordIds:
     def learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(words - self.known.keys())
+        new = [w for w in words if w not in self.known]
         for at in range(0, len(new), 10_000):
             block = new[at:at + 10_000]
             for word, e in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
@@ -97,6 +98,12 @@ class WordIds:
             return b"".join([self.known[w] for w in words])
 
 
+@lru_cache(1)
+def _word_ids(vocabulary: str) -> WordIds:
+    """Kept for the next task in the same Python worker."""
+    return WordIds(vocabulary)
+
+
 def _short(ids: bytes) -> bytes:
     return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
 
@@ -111,7 +118,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary_dir: str | None = None, wi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = WordIds(vocabulary.value)
+        ids_of = _word_ids(vocabulary.value)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
