@@ -149,7 +149,7 @@ def farm_area_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct("dt", "area", "customerid", "totalfarmareauom")).alias("w")).select(
         "farmid", "w.customerid", "w.area",
         blank_to_null(F.upper(F.trim(F.col("w.totalfarmareauom")))).alias("uom"))
-    customers = read_table(spark, tables_dir, "customer_extract").where(_has_text("legacycustomerid")).select(
+    customers = read_table(spark, tables_dir, "customer_extract").where(F.col("legacycustomerid").isNotNull()).select(
         F.col("legacycustomerid").alias("customerid")).distinct().withColumn("_known", F.lit(True))
     return latest.join(customers, "customerid", "left").groupBy("customerid", "uom").agg(
         F.count(F.lit(1)).alias("farms"), F.sum("area").alias("total_area"),

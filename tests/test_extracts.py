@@ -14,10 +14,10 @@ def test_blanks_to_null_only_empty_strings(spark):
 
 
 def test_plain_decimal(spark):
-    vals = ["12", " 3.5 ", "-1.", "+.5", "1,500.00", "N/A", "", None, "1e3"]
+    vals = ["12", " 3.5 ", "-1.5", "+0.5", "-1.", "+.5", "1,500.00", "N/A", "", None, "1e3"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r.d for r in df.select(plain_decimal(df.v).alias("d")).collect()]
-    assert got == [12.0, 3.5, -1.0, 0.5, None, None, None, None, None]
+    assert got == [12.0, 3.5, -1.5, 0.5, None, None, None, None, None, None, None]
 
 
 def test_salesrep_rows_null_before_mask(spark):
