@@ -17,22 +17,26 @@ sets the two options that make both readers do so.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_TYPES = ("array", "boolean", "null", "number", "object", "string")
 
 
 def is_single_json(body: Column) -> Column:
-    """True when ``body`` is exactly one JSON value (white space around it allowed)."""
+    """True when ``body`` is exactly one JSON value (white space around it allowed), however long it is."""
     one = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     two = F.json_array_length(F.concat(F.lit("["), body, F.lit(",null]")))
-    return F.coalesce((one == 1) & (two == 2) & F.try_parse_json(body).isNotNull(), F.lit(False))
+    return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
-def parse_single_json(body: Column) -> Column:
-    """The body as a variant, or NULL unless it is exactly one JSON value."""
-    return F.when(is_single_json(body), F.try_parse_json(body))
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once for each row.
+
+    Spark copies a plain column into every filter and column that uses it. A generator's output is not copied, so
+    a text is parsed once however often the result is used.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def variant_object(value: Column) -> Column:
@@ -82,7 +86,9 @@ def element_texts(json_text: Column) -> Column:
     return F.from_json(json_text, "array<string>")
 
 
-def quote_json_string(text: Column) -> Column:
-    """A string as a JSON string literal (``"..."`` with escapes)."""
-    quoted = F.to_json(F.array(text))
-    return F.regexp_extract(quoted, r"^\[(.*)\]$", 1)
+
+def number_as_written(text: Column, field: str, value: Column) -> Column:
+    """The number ``value`` of ``field`` as ``text`` spells it (``7.0``, ``1.50``, ``1e3``); a variant keeps only its value."""
+    spelled = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda s: s.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value.cast("string"))

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.json import (
+    field_texts,
+    is_single_json,
     json_type,
-    parse_single_json,
+    number_as_written,
+    once,
     variant_is_null,
     variant_object,
     variant_text,
 )
 from lakeshore.functions.paths import below, entity_and_file
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
-from lakeshore.operators.util import spread
 
 STATUSES = ("ok", "empty", "malformed", "missing_id")
 
@@ -50,15 +52,21 @@ def empty_body(body: Column) -> Column:
     return (body == "") | (body == '""')
 
 
-def _record(body: Column, entity: Column) -> tuple[Column, Column]:
-    """The variant under the top-level key equal to ``entity``, and its ``id`` field."""
-    top = variant_object(parse_single_json(body))
-    record = F.try_element_at(top, entity)
-    id_value = F.try_element_at(variant_object(record), F.lit("id"))
-    return record, id_value
+def with_record(docs: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
+    """Add ``single_value`` (the body is exactly one JSON value) and ``record``, the fields under the entity's key.
+
+    ``record`` is a ``map<string,variant>``, NULL when the key is absent or holds no object. A variant holds about
+    100 MB, so a longer body is split into its fields first and only each field becomes a variant.
+    """
+    b, e = F.col(body), F.col(entity)
+    parsed = once(docs, single_value=is_single_json(b), _v=F.try_parse_json(b))
+    whole = variant_object(F.try_element_at(variant_object(F.col("_v")), e))
+    split = F.from_json(F.try_element_at(field_texts(b), e), "map<string,variant>")
+    record = F.when(F.col("single_value"), F.when(F.col("_v").isNull(), split).otherwise(whole))
+    return once(parsed, record=record).drop("_v")
 
 
-def triage(docs: DataFrame, body: str = "body", entity: str = "entity") -> DataFrame:
+def triage(docs: DataFrame, body: str = "body", entity: str = "entity", keep_record: bool = False) -> DataFrame:
     """Add ``status`` (ok, empty, malformed, missing_id) and ``id`` (set for ok only).
 
     * empty: body ``''`` or ``""``;
@@ -68,30 +76,21 @@ def triage(docs: DataFrame, body: str = "body", entity: str = "entity") -> DataF
       or its ``id`` is absent or null;
     * ok: ``id`` is the string as is, a number as written, other values as JSON.
 
-    Each body is parsed once into a variant; the checks read that column.
+    With ``keep_record`` the record's fields stay as the column ``record``.
     """
-    b, e = F.col(body), F.col(entity)
-    one = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), b, F.lit(",null]")))
-    staged = (
-        spread(docs)
-        .withColumn("_v", F.try_parse_json(b))
-        .withColumn("_valid", F.coalesce((one == 1) & (two == 2) & F.col("_v").isNotNull(), F.lit(False)))
-        .withColumn("_rec", F.when(F.col("_valid"), F.try_element_at(variant_object(F.col("_v")), e)))
-        .withColumn("_idv", F.try_element_at(variant_object(F.col("_rec")), F.lit("id")))
-    )
-    has_id = F.col("_idv").isNotNull() & ~variant_is_null(F.col("_idv"))
+    b, value = F.col(body), F.try_element_at(F.col("record"), F.lit("id"))
+    has_id = F.coalesce(value.isNotNull() & ~variant_is_null(value), F.lit(False))
     status = (
         F.when(empty_body(b), F.lit("empty"))
-        .when(~F.col("_valid"), F.lit("malformed"))
-        .when(~F.coalesce(has_id, F.lit(False)), F.lit("missing_id"))
+        .when(~F.col("single_value"), F.lit("malformed"))
+        .when(~has_id, F.lit("missing_id"))
         .otherwise(F.lit("ok"))
     )
-    return (
-        staged.withColumn("status", status)
-        .withColumn("id", F.when(F.col("status") == "ok", variant_text(F.col("_idv"))))
-        .drop("_v", "_valid", "_rec", "_idv")
-    )
+    fraction = (json_type(value) == "number") & (F.schema_of_variant(value) != "BIGINT")
+    text = F.when(fraction, number_as_written(b, "id", value)).otherwise(variant_text(value))
+    out = with_record(docs, body, entity).withColumn("status", status).withColumn(
+        "id", F.when(F.col("status") == "ok", text)).drop("single_value")
+    return out if keep_record else out.drop("record")
 
 
 def key_documents(triaged: DataFrame) -> DataFrame:
@@ -101,10 +100,10 @@ def key_documents(triaged: DataFrame) -> DataFrame:
     )
 
 
-def ok_documents(lake_files: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
+def ok_documents(lake_files: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT, keep_record: bool = False) -> DataFrame:
     """ok raw-root documents with ``path, entity, fname, id, body, modified_at``."""
     docs = raw_documents(lake_files.select("path", "modified_at", "body"), layout)
-    return triage(docs).where(F.col("status") == "ok").drop("status")
+    return triage(docs, keep_record=keep_record).where(F.col("status") == "ok").drop("status")
 
 
 def latest_per_id(ok_docs: DataFrame) -> DataFrame:
@@ -169,11 +168,9 @@ def load_audit(triaged: DataFrame) -> DataFrame:
 
 def record_fields(ok_docs: DataFrame) -> DataFrame:
     """One row per (document, top-level field of its record): ``entity, field, type``."""
-    record, _ = _record(F.col("body"), F.col("entity"))
-    return (
-        ok_docs.select("entity", F.explode(variant_object(record)).alias("field", "value"))
-        .select("entity", "field", json_type(F.col("value")).alias("type"))
-    )
+    docs = ok_docs if "record" in ok_docs.columns else with_record(ok_docs)
+    return docs.select("entity", F.explode("record").alias("field", "value")).select(
+        "entity", "field", json_type(F.col("value")).alias("type"))
 
 
 def merged_schema(ok_docs: DataFrame) -> DataFrame:
@@ -186,22 +183,10 @@ def merged_schema(ok_docs: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_ids(ok_docs: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per entity: ok files and an estimate of distinct ids.
+def distinct_ids(ok_docs: DataFrame) -> DataFrame:
+    """Per entity: ok files and distinct ids.
 
-    HyperLogLog++ (relative error ``rsd``) serves large entities; entities whose
-    estimate is under ``exact_below`` are counted exactly, so small counts are exact.
+    Files are counted per id first, so an entity with a large share of all files is spread over many tasks.
     """
-    est = ok_docs.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("ok_files"),
-        F.approx_count_distinct("id", rsd).alias("approx_ids"),
-    )
-    small = est.where(F.col("approx_ids") < exact_below).select("entity")
-    exact = (
-        ok_docs.join(F.broadcast(small), "entity", "left_semi")
-        .groupBy("entity")
-        .agg(F.count_distinct("id").alias("exact_ids"))
-    )
-    return est.join(exact, "entity", "left").select(
-        "entity", "ok_files", F.coalesce("exact_ids", "approx_ids").cast("bigint").alias("approx_ids")
-    )
+    per_id = ok_docs.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("files"))
+    return per_id.groupBy("entity").agg(F.sum("files").alias("ok_files"), F.count(F.lit(1)).alias("approx_ids"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from lakeshore.functions.json import field_texts, variant_object
 
 NULL_ID = "None"
-POLICY_TABLE_MAX_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,13 +26,7 @@ class MaskRule:
 
 
 def load_policy(mask_rules: DataFrame, policy: str) -> list[MaskRule]:
-    """The rules of one policy from the ``mask_rules`` table (a small, fixed table).
-
-    The rows become column expressions, so they are read on the driver; the table
-    is checked to be small first.
-    """
-    if mask_rules.limit(POLICY_TABLE_MAX_ROWS + 1).count() > POLICY_TABLE_MAX_ROWS:
-        raise ValueError("mask_rules is too large to be a policy table")
+    """The rules of one policy: at most one for each column it masks, read here to become column expressions."""
     rows = (mask_rules.where(F.col("policy") == policy).select("field", "id_field", "label")
             .distinct().orderBy("field").collect())
     return [MaskRule(r["field"], r["id_field"], r["label"]) for r in rows]

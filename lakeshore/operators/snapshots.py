@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from lakeshore.functions.json import (
     element_texts,
     field_texts,
-    parse_single_json,
+    is_single_json,
     variant_array,
     variant_object,
 )
 from lakeshore.functions.paths import below
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
-from lakeshore.operators.util import spread
 
 # Required record fields, in the order the target tables list them.
 FARM_FIELDS = ("InternalId", "Id", "Name", "AccountName", "AccountId", "AccountActive", "Acres", "State",
@@ -41,7 +40,6 @@ ACCOUNT_FIELDS = ("AccountNumber", "Eid", "Name", "ActiveStatus", "DebtStatus",
 REQUIRED_FIELDS = {"farm": FARM_FIELDS, "field": FIELD_FIELDS, "user": USER_FIELDS}
 
 SNAPSHOT_NAME = r"^(FULL|DELTA|UPDATE)_(\d{2}-\d{2}-\d{4})\.json$"
-KIND_RANK = {"FULL": 0, "DELTA": 1, "UPDATE": 2}
 
 
 def series_files(files: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -72,7 +70,7 @@ def select_files(series: DataFrame) -> DataFrame:
     fulls = dated.where(F.col("kind") == "FULL").groupBy("entity", "region").agg(
         F.max("file_date").alias("full_date")
     )
-    return dated.join(F.broadcast(fulls), ["entity", "region"]).where(
+    return dated.join(fulls, ["entity", "region"]).where(
         ((F.col("kind") == "FULL") & (F.col("file_date") == F.col("full_date")))
         | ((F.col("kind") != "FULL") & (F.col("file_date") >= F.col("full_date")))
     )
@@ -93,10 +91,10 @@ def select_files_compat(series: DataFrame) -> DataFrame:
     typed = series.withColumn("kind", kind).where(F.col("kind").isNotNull())
     full = typed.where(F.col("kind") == "FULL").groupBy("entity", "region").agg(F.max("name").alias("full_name"))
     full = full.withColumn("_d", F.regexp_extract("full_name", r"FULL_(.*)\.json", 1))
-    with_full = typed.join(F.broadcast(full), ["entity", "region"])
+    with_full = typed.join(full, ["entity", "region"])
     starts = (with_full.where((F.col("kind") != "FULL") & F.col("name").contains(F.col("_d")))
               .groupBy("entity", "region", "kind").agg(F.min("name").alias("_start")))
-    picked = with_full.join(F.broadcast(starts), ["entity", "region", "kind"], "left")
+    picked = with_full.join(starts, ["entity", "region", "kind"], "left")
     return picked.where(
         ((F.col("kind") == "FULL") & (F.col("name") == F.col("full_name")))
         | ((F.col("kind") != "FULL") & (F.col("name") >= F.col("_start")))
@@ -108,16 +106,18 @@ def array_elements(files: DataFrame) -> DataFrame:
 
     Adds ``pos`` (0-based), ``value`` (variant) and ``text`` (the element as written:
     objects as JSON text, strings unquoted, JSON null as NULL). Other files give no rows.
+    Each element is a variant of its own, so a file may be longer than one variant can be.
     """
-    parsed = spread(files).withColumn("_v", variant_array(parse_single_json(F.col("body")))).where(F.col("_v").isNotNull())
-    zipped = F.arrays_zip(F.col("_v").alias("value"), element_texts(F.col("body")).alias("text"))
-    return parsed.select(*[c for c in files.columns if c != "body"], F.posexplode(zipped).alias("pos", "_e")).select(
+    body = F.col("body")
+    zipped = F.arrays_zip(F.from_json(body, "array<variant>").alias("value"), element_texts(body).alias("text"))
+    return files.where(is_array_file(body)).select(*[c for c in files.columns if c != "body"], F.posexplode(zipped).alias("pos", "_e")).select(
         "*", F.col("_e.value").alias("value"), F.col("_e.text").alias("text")
     ).drop("_e")
 
 
 def is_array_file(body: Column) -> Column:
-    return variant_array(parse_single_json(body)).isNotNull()
+    """True when the body is exactly one JSON value and that is an array."""
+    return is_single_json(body) & F.json_array_length(body).isNotNull()
 
 
 def object_fields(elements: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
 from lakeshore.operators import documents as D
 from lakeshore.operators import merge as M
-from lakeshore.operators.util import bounded_broadcast
 from lakeshore.session import prepare
-from lakeshore.sources.tables import read_table
+from lakeshore.sources.tables import read_bodies, read_table
 
 
 def _changes(spark: SparkSession, tables_dir: str, layout: LakeLayout) -> DataFrame:
     """Latest ok document per key (greatest ``modified_at``, ties to the greater path)."""
-    return D.latest_per_id(D.ok_documents(read_table(spark, tables_dir, "lake_files"), layout)).select(
+    return D.latest_per_id(D.ok_documents(read_bodies(spark, tables_dir, "lake_files"), layout)).select(
         "entity", "id", "json"
     )
 
@@ -33,7 +32,7 @@ def upsert_tracked_documents(spark: SparkSession, tables_dir: str, now=None,
     """As :func:`upsert_documents`, restarting reconciliation on changed rows of tracked entities."""
     prepare(spark)
     target = read_table(spark, tables_dir, "keyed_documents")
-    entities = bounded_broadcast(read_table(spark, tables_dir, "lake_entities").select("entity", "tracked"))
+    entities = read_table(spark, tables_dir, "lake_entities").select("entity", "tracked")
     return M.upsert_tracked(target, _changes(spark, tables_dir, layout), entities, now)
 
 
@@ -42,14 +41,14 @@ def insert_documents_if_absent(spark: SparkSession, tables_dir: str, now=None,
     """Keyed tables plus the first ok document of every key they lack."""
     prepare(spark)
     target = read_table(spark, tables_dir, "keyed_documents")
-    firsts = D.first_per_id(D.ok_documents(read_table(spark, tables_dir, "lake_files"), layout))
+    firsts = D.first_per_id(D.ok_documents(read_bodies(spark, tables_dir, "lake_files"), layout))
     return M.insert_if_absent(target, firsts, now)
 
 
 def verify_written(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """ok document keys that have no row in the keyed tables."""
     prepare(spark)
-    ok = D.ok_documents(read_table(spark, tables_dir, "lake_files"), layout)
+    ok = D.ok_documents(read_bodies(spark, tables_dir, "lake_files"), layout)
     ids = ok.groupBy("entity", "id").agg(F.count(F.lit(1)).alias("files"),
                                          F.max("modified_at").alias("last_modified"))
     target = read_table(spark, tables_dir, "keyed_documents")
@@ -59,9 +58,9 @@ def verify_written(spark: SparkSession, tables_dir: str, layout: LakeLayout = DE
 def orphan_table_rows(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Keyed-table rows whose key no ok stored document carries any more."""
     prepare(spark)
-    ok = D.ok_documents(read_table(spark, tables_dir, "lake_files"), layout).select("entity", "id")
+    ok = D.ok_documents(read_bodies(spark, tables_dir, "lake_files"), layout).select("entity", "id")
     target = read_table(spark, tables_dir, "keyed_documents").select("entity", "id", "appended_at")
-    entities = bounded_broadcast(read_table(spark, tables_dir, "lake_entities").select("entity", "tracked"))
+    entities = read_table(spark, tables_dir, "lake_entities").select("entity", "tracked")
     return M.missing_keys(target, ok, M.KEY).join(entities, "entity", "left").select(
         "entity", "id", "appended_at", "tracked"
     )
@@ -70,9 +69,7 @@ def orphan_table_rows(spark: SparkSession, tables_dir: str, layout: LakeLayout =
 def reconciliation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tracked entity: rows, unreconciled, reconciled, rejected and the oldest unreconciled."""
     prepare(spark)
-    entities = bounded_broadcast(
-        read_table(spark, tables_dir, "lake_entities").where(F.col("tracked")).select("entity")
-    )
+    entities = read_table(spark, tables_dir, "lake_entities").where(F.col("tracked")).select("entity")
     rows = read_table(spark, tables_dir, "keyed_documents").join(entities, "entity", "left_semi")
     unrec = F.col("master_id").isNull()
     return rows.groupBy("entity").agg(

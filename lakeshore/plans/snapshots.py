@@ -10,8 +10,8 @@ from lakeshore.functions.text import plain_decimal
 from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
 from lakeshore.operators import snapshots as S
 from lakeshore.session import prepare, run_dir
-from lakeshore.sinks import tables as sink
-from lakeshore.sources.tables import read_table
+from lakeshore.sinks.loads import Load
+from lakeshore.sources.tables import read_bodies, read_table
 
 
 def _now(now):
@@ -27,7 +27,7 @@ def _selected(spark: SparkSession, tables_dir: str, entity: str, layout: LakeLay
     """Selected files of one entity; the selection reads names only, bodies join after."""
     names = _series(spark, tables_dir, layout, with_body=False).where(F.col("entity") == entity)
     chosen = S.select_files(names).select("path", "entity", "region", "kind", "file_date", "full_date")
-    bodies = read_table(spark, tables_dir, "snapshot_files").select("path", "body")
+    bodies = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body")
     return chosen.join(bodies, "path")
 
 
@@ -51,7 +51,7 @@ def select_snapshot_files_compat(spark: SparkSession, tables_dir: str,
 def read_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of every ``.json`` snapshot file that is one JSON array."""
     prepare(spark)
-    files = read_table(spark, tables_dir, "snapshot_files").select("path", "body").where(
+    files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").endswith(".json")
     )
     el = S.array_elements(files)
@@ -62,7 +62,7 @@ def read_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_payload(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per element of each user snapshot array: is it an object."""
     prepare(spark)
-    files = read_table(spark, tables_dir, "snapshot_files").select("path", "body").where(
+    files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").startswith(layout.internal_root + "user/") & F.col("path").endswith(".json")
     )
     el = S.array_elements(files)
@@ -82,12 +82,18 @@ def _flat(spark: SparkSession, tables_dir: str, entity: str, names: tuple[str, .
     return sel, rows
 
 
-def _snapshot_rejects(sel: DataFrame, names: tuple[str, ...]) -> DataFrame:
+def _snapshot_rejects(sel: DataFrame, names: tuple[str, ...], flat_but: tuple[str, ...] | None = None) -> DataFrame:
+    """Files that are no array, elements that are no object, records without a required field.
+
+    With ``flat_but`` a field counts as missing when it holds an array or object, except the fields named there.
+    """
     not_array = sel.where(~S.is_array_file(F.col("body"))).select(
         "path", F.lit(None).cast("int").alias("pos"), F.lit("not_array").alias("reason"),
         F.lit(None).cast("string").alias("field"))
     el = S.array_elements(sel.where(S.is_array_file(F.col("body"))))
     obj = el.withColumn("obj", S.variant_object(F.col("value")))
+    if flat_but is not None:
+        obj = obj.withColumn("obj", S.drop_nested(F.col("obj"), keep=flat_but))
     bad = obj.where(F.col("obj").isNull() | ~S.has_fields(names)).select(
         "path", F.col("pos").cast("int"),
         F.when(F.col("obj").isNull(), F.lit("not_object")).otherwise(F.lit("missing_field")).alias("reason"),
@@ -95,12 +101,13 @@ def _snapshot_rejects(sel: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return not_array.unionByName(bad)
 
 
-def _write_flat(spark, rows: DataFrame, rejects: DataFrame, name: str, out_dir: str | None,
-                columns: list[str]) -> DataFrame:
-    out = out_dir or run_dir(spark, f"load_snapshot_{name}")
-    sink.replace_table(rejects, f"{out}/{name}_rejects")
-    sink.replace_table(rows.select(*columns), f"{out}/{name}")
-    return sink.read_back(spark, f"{out}/{name}")
+def _write(spark: SparkSession, job: str, out_dir: str | None, tables: dict[str, DataFrame]) -> str:
+    """Write a load's tables, make them current together, and return the load's folder."""
+    load = Load(spark, out_dir or run_dir(spark, job))
+    for name, df in tables.items():
+        load.write(name, df)
+    load.finish()
+    return load.folder
 
 
 def _regions_without_full(spark, tables_dir, entity, layout) -> DataFrame:
@@ -114,15 +121,16 @@ def load_snapshot_farms(spark: SparkSession, tables_dir: str, now=None, out_dir:
                         layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Flat farm table from each region's latest FULL plus later DELTA and UPDATE files.
 
-    Writes the rejects (non-array files, non-object elements, incomplete records),
-    the regions without a FULL file, then the table, and returns the written table.
+    Writes the table with its rejects (non-array files, non-object elements, incomplete records) and the regions
+    without a FULL file; the former load's tables are replaced when all are complete.
     """
     prepare(spark)
     sel, rows = _flat(spark, tables_dir, "farm", S.FARM_FIELDS, now, layout)
-    out = out_dir or run_dir(spark, "load_snapshot_farms")
-    sink.replace_table(_regions_without_full(spark, tables_dir, "farm", layout), f"{out}/farm_regions_without_full")
     cols = [n.lower() for n in S.FARM_FIELDS] + ["row_loaded_timestamp", "source_file"]
-    return _write_flat(spark, rows, _snapshot_rejects(sel, S.FARM_FIELDS), "farm", out, cols)
+    folder = _write(spark, "load_snapshot_farms", out_dir, {
+        "farm_regions_without_full": _regions_without_full(spark, tables_dir, "farm", layout),
+        "farm_rejects": _snapshot_rejects(sel, S.FARM_FIELDS), "farm": rows.select(*cols)})
+    return spark.read.parquet(f"{folder}/farm")
 
 
 def load_snapshot_fields(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None,
@@ -131,7 +139,9 @@ def load_snapshot_fields(spark: SparkSession, tables_dir: str, now=None, out_dir
     prepare(spark)
     sel, rows = _flat(spark, tables_dir, "field", S.FIELD_FIELDS, now, layout)
     cols = [n.lower() for n in S.FIELD_FIELDS] + ["row_loaded_timestamp", "source_file"]
-    return _write_flat(spark, rows, _snapshot_rejects(sel, S.FIELD_FIELDS), "field", out_dir, cols)
+    folder = _write(spark, "load_snapshot_fields", out_dir, {
+        "field_rejects": _snapshot_rejects(sel, S.FIELD_FIELDS), "field": rows.select(*cols)})
+    return spark.read.parquet(f"{folder}/field")
 
 
 # --- user hierarchy -------------------------------------------------------------------------
@@ -206,20 +216,18 @@ def load_snapshot_hierarchy(spark: SparkSession, tables_dir: str, now=None, out_
                             layout: LakeLayout = DEFAULT_LAYOUT) -> dict[str, DataFrame]:
     """Write the user, organization and account tables of one load, plus element rejects.
 
-    All three are written to the run folder before any is returned, so readers switch
-    to the new load together.
+    User records are parsed once. Readers switch to the new load when all its tables are complete.
     """
     prepare(spark)
     sel, users = _user_objects(spark, tables_dir, layout)
     if sel.select("path").limit(1).count() == 0:
         raise ValueError("no user snapshot files selected")
-    out = out_dir or run_dir(spark, "load_snapshot_users")
-    sink.replace_table(_snapshot_rejects(sel, S.USER_FIELDS), f"{out}/user_rejects")
+    users = users.checkpoint(eager=True)
     tables = {"user": user_table(users, now), "organization": organization_table(users, now),
               "account": account_table(users, now)}
-    for name, df in tables.items():
-        sink.replace_table(df, f"{out}/{name}")
-    return {name: sink.read_back(spark, f"{out}/{name}") for name in tables}
+    rejects = _snapshot_rejects(sel, S.USER_FIELDS, flat_but=("PhoneNumbers",))
+    folder = _write(spark, "load_snapshot_users", out_dir, {"user_rejects": rejects, **tables})
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
 
 
 def load_snapshot_users(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None,
@@ -302,7 +310,7 @@ def snapshot_current_farms(spark: SparkSession, tables_dir: str, layout: LakeLay
 def resolve_choice(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Acres and AccountId of every farm snapshot element split into one column per JSON type."""
     prepare(spark)
-    files = read_table(spark, tables_dir, "snapshot_files").select("path", "body").where(
+    files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").startswith(layout.internal_root + "farm/") & F.col("path").endswith(".json"))
     objs = S.object_fields(S.array_elements(files))
     acres = F.try_element_at(F.col("obj"), F.lit("Acres"))
@@ -369,23 +377,23 @@ def mask_snapshot_mirror(spark: SparkSession, tables_dir: str, out_dir: str | No
     one JSON array per mirror file. Files that are not arrays, or whose entity has
     no policy, are reported and never copied. Returns ``path, pos, record``.
     """
-    from lakeshore.sinks.files import write_json_arrays
-    from lakeshore.streaming.jobs import masked_elements, snapshot_policies
+    from lakeshore.streaming.jobs import masked_elements, snapshot_policies, write_mirrors
 
     prepare(spark)
     out = out_dir or run_dir(spark, "mask_snapshot_mirror")
-    files = read_table(spark, tables_dir, "snapshot_files").select("path", "body").where(
+    files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").startswith(layout.internal_root) & F.col("path").endswith(".json"))
     files = files.withColumn("entity", F.split(F.substring("path", len(layout.internal_root) + 1, 1 << 30), "/")[0])
     policies = snapshot_policies(spark, tables_dir)
     report = files.select("path", "entity", S.is_array_file(F.col("body")).alias("is_array")).where(
         ~F.col("is_array") | ~F.col("entity").isin(*policies)).withColumn(
         "reason", F.when(~F.col("is_array"), F.lit("not_array")).otherwise(F.lit("no_policy")))
-    sink.replace_table(report, f"{out}/rejected_files")
-    masked = masked_elements(files.where(F.col("entity").isin(*policies)), policies, layout)
-    sink.replace_table(masked, f"{out}/mirror_elements")
-    written = sink.read_back(spark, f"{out}/mirror_elements")
-    sink.replace_table(write_json_arrays(written, f"{out}/files"), f"{out}/mirror_files")
+    covered = files.where(F.col("entity").isin(*policies))
+    load = Load(spark, out)
+    load.write("rejected_files", report)
+    written = spark.read.parquet(load.write("mirror_elements", masked_elements(covered, policies, layout)))
+    load.write("mirror_files", write_mirrors(covered, written, f"{out}/files", layout))
+    load.finish()
     return written.select("path", "pos", "record")
 
 

@@ -47,6 +47,8 @@ def _writer(base_dir: str | None):
                     fs.create_dir(rel.rsplit("/", 1)[0], recursive=True)
                     stream = fs.open_output_stream(rel)
                     stream.write(b"[")
+                if rec is None:
+                    continue
                 data = (b"," if count else b"") + rec.encode("utf-8")
                 stream.write(data)
                 written += len(data)
@@ -60,6 +62,7 @@ def _writer(base_dir: str | None):
 def write_json_arrays(elements: DataFrame, base_dir: str | None = None) -> DataFrame:
     """Write one JSON array per ``path`` from rows ``path, pos, record`` (records as JSON text).
 
+    A row without a record only opens its file, so that an empty array is written too.
     Returns one report row per written file: ``path, elements, bytes``. With
     ``base_dir`` the URIs are written below that folder instead of the object store.
     """

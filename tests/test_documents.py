@@ -87,3 +87,18 @@ def test_merged_schema_types(spark):
     assert got["x"] == (1, ["null"], False)
     assert got["y"] == (2, ["array", "object"], True)
     assert got["z"] == (2, ["string"], False)
+
+
+def test_ids_keep_the_spelling_of_numbers(spark):
+    rows = [(RAW + "a/1.json", '{"a":{"sub":{"id":2.5},"id": 7.0}}'), (RAW + "a/2.json", '{"a":{"id":1e3}}'),
+            (RAW + "a/3.json", '{"a":{"id":1.50}}'), (RAW + "a/4.json", '{"a":{"id":12345678901234567890}}')]
+    assert [v[1] for _, v in sorted(_triage(spark, rows).items())] == ["7.0", "1e3", "1.50", "12345678901234567890"]
+
+
+def test_distinct_ids_and_one_parse_for_each_body(spark):
+    rows = [(RAW + f"a/{i}.json", '{"a":{"id":%d}}' % (i % 3)) for i in range(7)]
+    df = spark.createDataFrame(rows, "path string, body string")
+    ok = D.triage(D.raw_documents(df)).where("status = 'ok'")
+    assert [tuple(r) for r in D.distinct_ids(ok).collect()] == [("a", 7, 3)]
+    plan = ok.select("id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
