@@ -48,12 +48,15 @@ def select_snapshot_files_compat(spark: SparkSession, tables_dir: str,
     )
 
 
-def read_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per element of every ``.json`` snapshot file that is one JSON array."""
+def read_json_arrays(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per element of every ``.json`` snapshot file that is one JSON array. Other files go to table ``rejects``."""
     prepare(spark)
     files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").endswith(".json")
     )
+    load = Load(spark, out_dir or run_dir(spark, "read_json_arrays"))
+    load.write("rejects", files.where(~S.is_array_file(F.col("body"))).select("path", F.lit("not_array").alias("reason")))
+    load.finish()
     el = S.array_elements(files)
     return el.select("path", F.col("pos").cast("int"), F.to_json("value").alias("element"),
                      S.variant_object(F.col("value")).isNotNull().alias("is_object"))
