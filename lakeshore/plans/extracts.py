@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import blank_to_null, plain_decimal
@@ -135,6 +135,28 @@ def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("legacycustomerid", "dt", "first_dt", "versions", "w.customerstatus", "w.customername")
 
 
+# Columns that tell nothing about a customer's state, or that identify a person.
+NOT_IN_HISTORY = {"legacycustomerid", "extractdate", "customername", "customerbillingaddressline1",
+                  "customerbillingaddressline2", "billingcity", "billingpostal", "billingphonenumber", "cellphonenumber"}
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each customer and period in which no attribute changed: ``valid_from`` up to before ``valid_to``.
+
+    A day's state is its row with the latest extract date, ties to the greatest attributes. Days without a row change
+    nothing. Days are reduced to one row before the window, which then holds one customer's days.
+    """
+    prepare(spark)
+    names = [c for c in CUSTOMER_COLUMNS if c not in NOT_IN_HISTORY]
+    state = F.struct(*[blank_to_null(F.col(c)).alias(c) for c in names])
+    days = read_table(spark, tables_dir, "customer_extract").where(_has_text("legacycustomerid")).groupBy(
+        "legacycustomerid", F.col("dt").cast("string").alias("valid_from")).agg(
+        F.max(F.struct("extractdate", state.alias("state")))["state"].alias("state"))
+    by_day = Window.partitionBy("legacycustomerid").orderBy("valid_from")
+    starts = days.withColumn("before", F.lag("state").over(by_day)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return starts.select("legacycustomerid", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "state.*")
+
+
 def farm_area_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total current farm area per customer and area unit from each farm's latest extract row.
 
