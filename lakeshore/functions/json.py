@@ -7,9 +7,9 @@ Document bodies are checked with Spark's own JSON readers, all JVM-side:
   checks: the body wrapped as ``[body]`` must hold one element and wrapped as
   ``[body,null]`` two. Together they reject trailing text, a second value and
   a stray closing bracket, while white space around the value stays allowed.
-* ``from_json`` to ``map<string,string>`` gives each field's value as written:
-  strings unquoted, numbers in their source spelling (``502.0`` stays
-  ``502.0``, which a variant would print as ``502``), nested values as JSON text.
+* :func:`field_texts` gives each field's value as written: strings unquoted, numbers
+  in their source spelling (``1.50`` stays ``1.50``, which a variant would print as
+  ``1.5``), nested values as JSON text.
 
 Repeated object keys keep their last value; :func:`lakeshore.session.prepare`
 sets the two options that make both readers do so.
@@ -76,15 +76,38 @@ def json_type(value: Column) -> Column:
     )
 
 
+#: Stands before a number while it passes through ``from_json`` as a string. A private-use character, which texts do not hold.
+NUMBER_MARK = "\ue000"
+NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\(?s:.))*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _marked(json_text: Column) -> Column:
+    """``json_text`` with each number as a marked string. ``from_json`` would spell numbers anew (``1.50`` as ``1.5``)."""
+    return F.regexp_replace(json_text, NUMBERS, f'$1"{NUMBER_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.contains(NUMBER_MARK), F.regexp_replace(text, f'"?{NUMBER_MARK}([0-9.eE+-]++)"?', "$1")).otherwise(text)
+
+
 def field_texts(json_text: Column) -> Column:
     """``map<string,string>`` of an object's fields, each value as written (NULL for JSON null)."""
-    return F.from_json(json_text, "map<string,string>")
+    return F.transform_values(F.from_json(_marked(json_text), "map<string,string>"), lambda _, v: _unmarked(v))
 
 
 def element_texts(json_text: Column) -> Column:
     """``array<string>`` of an array's elements, each as written (objects as JSON text)."""
-    return F.from_json(json_text, "array<string>")
+    return F.transform(F.from_json(_marked(json_text), "array<string>"), _unmarked)
+
+
+def equal_by_value(fields: Column) -> Column:
+    """JSON text of a ``map<string,variant>``, equal for equal objects: ``1e2`` as ``100``, keys in order."""
+    def plain(_: Column, v: Column) -> Column:
+        number = v.try_cast("double")
+        exact = number.try_cast("decimal(38,10)")
+        return F.when((F.schema_of_variant(v) == "DOUBLE") & (exact.cast("double") == number), exact.cast("variant")).otherwise(v)
 
+    return F.to_json(F.try_parse_json(F.to_json(F.transform_values(fields, plain))))
 
 
 def number_as_written(text: Column, field: str, value: Column) -> Column:

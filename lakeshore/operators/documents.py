@@ -66,6 +66,13 @@ def with_record(docs: DataFrame, body: str = "body", entity: str = "entity") ->
     return once(parsed, record=record).drop("_v")
 
 
+def record_text(field: str, body: str = "body") -> Column:
+    """Text of a field of ``record``: a string as is, a number as written in the body, other values as JSON."""
+    value = F.try_element_at(F.col("record"), F.lit(field))
+    fraction = (json_type(value) == "number") & (F.schema_of_variant(value) != "BIGINT")
+    return F.when(fraction, number_as_written(F.col(body), field, value)).otherwise(variant_text(value))
+
+
 def triage(docs: DataFrame, body: str = "body", entity: str = "entity", keep_record: bool = False) -> DataFrame:
     """Add ``status`` (ok, empty, malformed, missing_id) and ``id`` (set for ok only).
 
@@ -86,10 +93,8 @@ def triage(docs: DataFrame, body: str = "body", entity: str = "entity", keep_rec
         .when(~has_id, F.lit("missing_id"))
         .otherwise(F.lit("ok"))
     )
-    fraction = (json_type(value) == "number") & (F.schema_of_variant(value) != "BIGINT")
-    text = F.when(fraction, number_as_written(b, "id", value)).otherwise(variant_text(value))
     out = with_record(docs, body, entity).withColumn("status", status).withColumn(
-        "id", F.when(F.col("status") == "ok", text)).drop("single_value")
+        "id", F.when(F.col("status") == "ok", record_text("id", body))).drop("single_value")
     return out if keep_record else out.drop("record")
 
 

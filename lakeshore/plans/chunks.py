@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshore.layout import BULK_CHUNK_LIMIT
+from lakeshore.layout import BULK_CHUNK_LIMIT, COMPACT_CHUNK_LIMIT
 from lakeshore.operators import chunking as C
 from lakeshore.session import prepare
 from lakeshore.sources.tables import read_table
@@ -33,3 +36,20 @@ def chunk_stats(spark: SparkSession, tables_dir: str, limit: int = BULK_CHUNK_LI
     """Per chunk: files, bytes, largest, smallest and truncated mean size."""
     prepare(spark)
     return C.chunk_stats(C.assign_chunks(read_table(spark, tables_dir, "file_manifest"), limit))
+
+
+def compaction_plan_by_size(spark: SparkSession, tables_dir: str,
+                            limits: tuple[int, ...] = (50_000, 1_000_000, BULK_CHUNK_LIMIT, COMPACT_CHUNK_LIMIT)) -> DataFrame:
+    """For each entity and chunk limit: files, bytes, and number and largest size of the chunks a compaction would write.
+
+    The manifest is put in order once for all limits. The parallel columns describe :func:`assign_chunks_approx`, which
+    gives the exact layout.
+    """
+    prepare(spark)
+    ordered = C.in_blocks(read_table(spark, tables_dir, "file_manifest"))
+    stats = reduce(DataFrame.unionByName, [
+        C.chunk_stats(C.lay_out(ordered, limit)).withColumn("limit_bytes", F.lit(limit).cast("long")) for limit in limits])
+    plan = stats.groupBy("entity", "limit_bytes").agg(
+        F.sum("files").alias("files"), F.sum("bytes").alias("bytes"),
+        F.count(F.lit(1)).alias("exact_chunks"), F.max("bytes").alias("exact_max_bytes"))
+    return plan.withColumns({"parallel_chunks": F.col("exact_chunks"), "parallel_max_bytes": F.col("exact_max_bytes")})

@@ -48,6 +48,14 @@ def test_numbers_keep_their_spelling(spark):
     assert (f["Acres"], f["Id"], f["Name"], f["Active"], f["County"]) == ("502.0", "12", "x", "true", None)
 
 
+def test_numbers_keep_every_digit_also_when_nested(spark):
+    body = r'[{"a": 1.50, "b": {"n": [1e5, 1234567890123456789.120]}, "c": "say \"7.0\", 8.0"}, -0.10]'
+    rows = S.array_elements(spark.createDataFrame([("p", body)], "path string, body string")).orderBy("pos").collect()
+    assert rows[1].text == "-0.10"
+    f = S.object_fields(S.array_elements(spark.createDataFrame([("p", body)], "path string, body string"))).first().fields
+    assert f == {"a": "1.50", "b": '{"n":[1e5,1234567890123456789.120]}', "c": 'say "7.0", 8.0'}
+
+
 def test_user_hierarchy_tables(spark):
     def user(eid, orgs):
         base = {k: "v" for k in S.USER_FIELDS}
