@@ -21,6 +21,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(["article", "main"])
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+#: Parts of a text, never the whole of it.
+PARTS = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre"}
 #: Never part of an article's text.
 DROPPED = frozenset("script style noscript template head title nav footer aside form button select textarea input option iframe svg canvas object embed dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
@@ -144,6 +146,8 @@ def _measure(elements: list[Element]) -> None:
             e.around = e.around and not e.holds_article
             if e.parent:
                 e.parent.holds_article = True
+    for e in elements:
+        e.around = e.around or bool(e.parent and e.parent.around)
     for e in reversed(elements):
         if e.around:
             continue
@@ -192,36 +196,25 @@ def main_text(html: str | None) -> str:
     """The article of a page. Empty if the page has no text beside its menus, notices and the like."""
     elements = Page(_whole(html or "")).elements
     _measure(elements)
-    articles = [e for e in elements if e.tag in ARTICLES and not _inside(e, lambda x: x.around) and e.chars]
-    within = [e for e in elements if not e.around and e.chars and not _inside(e, lambda x: x.around)]
-    if articles:
-        best = max(articles, key=lambda e: e.total)
-        outer = best
-        while outer.parent:
-            outer = outer.parent
-            best = outer if outer.tag in ARTICLES else best
-        return _text([best])
-    if not within:
-        return ""
-    best = max(within, key=lambda e: e.total)
+    best = max((e for e in elements if not e.around), key=lambda e: e.total)
+    while best.parent and (best.tag in PARTS or best.tag in INLINE):
+        best = best.parent
     way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
     threshold = min(e.density for e in way)
-    on_way = {id(e) for e in way}
-    for e in within:
-        if e.parent and id(e.parent) in on_way and e.parent is not best and id(e) not in on_way:
-            e.around = e.density < threshold and e.tag not in HEADINGS and e.tag not in INLINE
-    return _text([way[-1]])
-
-
-def _inside(element: Element, test) -> bool:
-    e: Element | None = element
-    while e:
-        if test(e):
-            return True
-        e = e.parent
-    return False
+    # An article tag around the densest part vouches for what else is in it, such as short paragraphs.
+    held = next((i for i, e in enumerate(way) if e.tag in ARTICLES), 0)
+    beside = {id(e) for e in way[held + 1:]}
+    for e in elements:
+        if e.parent and id(e.parent) in beside and e is not way[held] and id(e) not in beside and not e.around:
+            e.around = e.density < threshold and e.tag not in HEADINGS and not _in_line(e)
+    return _text([elements[0]])
+
+
+def _in_line(element: Element) -> bool:
+    """Whether an element is part of a line of text, as a word in bold is."""
+    return element.tag in INLINE and any(isinstance(c, str) and not c.isspace() for c in element.parent.content)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -75,3 +75,11 @@ def test_dialogues(spark):
 def test_pages():
     assert [html_text.main_text(h) for h in (None, "", "<p>a <b>b", "<nav>x</nav>")] == ["", "", "a b", ""]
     assert html_text.main_text("<div>" * 5_000 + "deep") == "deep"
+
+
+def test_pages_with_articles_beside_the_story():
+    story = "".join(f"<p>{'Plain words of the story go on for a while. ' * 6}part {i}</p>" for i in range(5))
+    teaser = "<article><a href='/x'>Teaser</a></article>"
+    alone = html_text.main_text(f"<div>{story}</div>")
+    assert alone.endswith("part 4") and html_text.main_text(f"<div><div>{story}</div>{teaser}</div>") == alone
+    assert html_text.main_text(f"<div><article>{story}</article><article>{story}</article></div>") == f"{alone} {alone}"
