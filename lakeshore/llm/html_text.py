@@ -24,11 +24,11 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Parts of a text, never the whole of it.
 PARTS = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre"}
 #: Never part of an article's text.
-DROPPED = frozenset("script style noscript template head title nav footer aside form button select textarea input option iframe svg canvas object embed dialog menu".split())
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
-#: Words in class names and ids of page parts around the article.
+DROPPED = frozenset("script style noscript template head title nav footer aside button select textarea input option iframe svg canvas object embed dialog menu".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
+#: Words in class names and ids that speak for a page part around the article. Parts as dense as the article stay all the same.
 AROUND = re.compile(
-    r"(?:^|[^a-z])(?<!has-)(?<!with-)(?<!no-)(?<!has_)(?<!with_)(?<!no_)(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion|s)?|banner|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|header|masthead|footer"
+    r"(?:^|[^a-z])(?<!has-)(?<!with-)(?<!no-)(?<!has_)(?<!with_)(?<!no_)(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion|s)?|banner|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|masthead|footer"
     r"|comments?|comment-?list|disqus|respond|cookies?|consent|gdpr|notice|notification|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended"
     r"|widget|pagination|pager|toolbar|skip-?link)(?:$|[^a-z])")
 COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|comment-?list|disqus|repl(?:y|ies))(?:$|[^a-z])")
@@ -42,31 +42,37 @@ def _names(value: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "around", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds_article")
+    __slots__ = ("tag", "parent", "content", "around", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds_article", "doubtful")
 
-    def __init__(self, tag: str, parent: Element | None, around: bool):
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: Element | None, around: bool, doubtful: bool = False):
+        self.tag, self.parent, self.around, self.doubtful = tag, parent, around, doubtful
         self.content: list[Element | str] = []
         self.holds_article = False
 
 
 #: A comment, a tag with its attributes, or other markup. Anything else that starts with "<" is text.
 MARKUP = re.compile(r"""<(?:!--(?s:.*?)-->|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|[!?/][^>]*+>)""")
-TELLING = re.compile(r"""(?i)(?<![\w-])(?:(class|id|role|style)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|(hidden)(?![\w-]))""")
+#: One attribute after the other, so that words in a value are not taken for a name.
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+TELLING = re.compile(r"(?i)class|id|role|style|hidden")
 #: Elements whose content is no markup.
 RAW = frozenset(["script", "style", "textarea", "title", "noscript", "iframe"])
 
 
+def _judge(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is no part of the article by its tag, role or style, and whether its class or id speaks against it."""
+    found: dict[str, str] = {}
+    if TELLING.search(attributes):
+        for name, value in ATTRIBUTE.findall(attributes):
+            found.setdefault(name.lower(), value.strip("\"'"))
+    return _verdict(tag, found.get("class", ""), found.get("id", ""), found.get("role", ""), found.get("style", ""), "hidden" in found)
+
+
 @lru_cache(4096)
-def _is_around(tag: str, attributes: str) -> bool:
-    """Whether an element is no part of the article, by its tag, role, class and id."""
-    found = TELLING.findall(attributes)
-    values = {name.lower(): value.strip("\"'") for name, value, _ in found if name}
-    names = _names(f"{values.get('class', '')} {values.get('id', '')}")
-    if tag in ARTICLES:
-        return bool(COMMENTS.search(names))
-    hidden = any(h for _, _, h in found) or re.search(r"display\s*:\s*none", values.get("style", ""))
-    return bool(tag in DROPPED or hidden or values.get("role", "").lower() in DROPPED_ROLES or (tag not in HEADINGS and AROUND.search(names)))
+def _verdict(tag: str, classes: str, name: str, role: str, style: str, hidden: bool) -> tuple[bool, bool]:
+    names = _names(f"{classes} {name}")
+    around = tag in DROPPED or hidden or role.lower() in DROPPED_ROLES or bool(re.search(r"(?i)display\s*:\s*none", style))
+    return around, tag not in HEADINGS and bool((COMMENTS if tag in ARTICLES else AROUND).search(names))
 
 
 class Page:
@@ -106,10 +112,7 @@ class Page:
         for other in ENDS.get(tag, ()):
             if self.opened[other]:
                 self._end(other, within=("ul", "ol", "dl", "table", "select"))
-        around = _is_around(tag, attributes if TELLING.search(attributes) else "")
-        if tag == "header" and not around:
-            around = not any(self.opened[a] for a in ARTICLES)
-        element = Element(tag, self.path[-1], around)
+        element = Element(tag, self.path[-1], *_judge(tag, attributes))
         self.path[-1].content.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -168,7 +171,7 @@ def _measure(elements: list[Element]) -> None:
         reach = e.chars / max(e.link_chars, 1) * e.tags / max(e.link_tags, 1)
         e.density = e.chars / e.tags * max(0.0, math.log(max(reach, 1.0), max(base, 1.0001)) if e.chars else 0.0)
         e.total += sum(len(c) for c in e.content if isinstance(c, str) and not c.isspace())
-        if e.parent:
+        if e.parent and not e.doubtful:
             e.parent.total += e.density
 
 
@@ -206,9 +209,14 @@ def main_text(html: str | None) -> str:
     # An article tag around the densest part vouches for what else is in it, such as short paragraphs.
     held = next((i for i, e in enumerate(way) if e.tag in ARTICLES), 0)
     beside = {id(e) for e in way[held + 1:]}
+    tagged = way[held].tag in ARTICLES
     for e in elements:
         if e.parent and id(e.parent) in beside and e is not way[held] and id(e) not in beside and not e.around:
             e.around = e.density < threshold and e.tag not in HEADINGS and not _in_line(e)
+            # A line without any element in it is as dense as a paragraph. Outside the article's tag, its name decides.
+            e.around = e.around or tagged and e.doubtful and e.tags == 1 and 2 * e.chars <= elements[0].chars
+        elif e.doubtful and not e.around and id(e) not in beside:
+            e.around = e.density < threshold and 2 * e.chars <= elements[0].chars
     return _text([elements[0]])
 
 

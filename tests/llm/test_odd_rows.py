@@ -83,3 +83,13 @@ def test_pages_with_articles_beside_the_story():
     alone = html_text.main_text(f"<div>{story}</div>")
     assert alone.endswith("part 4") and html_text.main_text(f"<div><div>{story}</div>{teaser}</div>") == alone
     assert html_text.main_text(f"<div><article>{story}</article><article>{story}</article></div>") == f"{alone} {alone}"
+
+
+def test_pages_with_telling_names():
+    story = "".join(f"<p>{'Plain words of the story go on for a while. ' * 6}part {i}</p>" for i in range(5))
+    alone = html_text.main_text(f"<div>{story}</div>")
+    assert html_text.main_text(f'<div class="layout sidebar-right">{story}</div>') == alone
+    assert html_text.main_text(f'<article><div class="article-header"><h1>Title</h1><p>Lede</p></div>{story}</article>') == f"Title Lede {alone}"
+    assert html_text.main_text(f'<div>{story}<div class="share"><a href="/s">Share</a></div></div>') == alone
+    links = '<a href="/hidden/places">a</a> <a title="a hidden gem">b</a> <a href="/p?id=menu">c</a>'
+    assert html_text.main_text(f"<article>{story}<p>{links}</p></article>") == f"{alone} a b c"
