@@ -8,6 +8,7 @@ A segment tree over the room left, 0 to the window length, finds that sequence.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -24,6 +25,9 @@ VOCABULARY = "word_bpe_49k.json"
 GROUP_BYTES = 64 << 20
 #: Words whose ids a task remembers at a time.
 REMEMBERED = 600_000
+#: Python takes these control characters for white space; the vocabulary has ids for them.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
 
 class OpenSequences:
@@ -90,7 +94,7 @@ class WordIds:
                 self.known[word] = b"".join([i.to_bytes(4, "little") for i in e.ids])
 
     def __call__(self, text: str) -> bytes:
-        words = text.split()
+        words = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
         try:
             return b"".join([self.known[w] for w in words])
         except KeyError:

@@ -1,5 +1,7 @@
 """Nulls, empty and long texts, repeated rows, clashing column names and empty tables. All texts are made up."""
 
+import os
+
 import pytest
 
 from lakeshore.llm import chat, html_text, mixing, packing, pii, piecewise, quality, shards, simhash, vector_search
@@ -41,6 +43,17 @@ def test_packing_of_odd_rows(documents):
     assert sum(r.start == 0 for r in rows) == len(TEXTS) and packing.pack_documents(documents.limit(0)).count() == 0
 
 
+def test_ids_around_control_characters():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as f:
+        vocabulary = f.read()
+    whole, by_word = Tokenizer.from_str(vocabulary), packing.WordIds(vocabulary)
+    for c in map(chr, [*range(0x21), *range(0x7F, 0xA1), 0x1680, *range(0x2000, 0x2030), 0x205F, 0x3000, 0xFEFF]):
+        for text in (f"of{c}ce the", f"of {c} the{c}", f"{c}{c}of\x1c{c}the"):
+            assert by_word(text) == b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_stages_keep_columns(documents):
     kept = simhash.without_near_duplicates(documents)
     assert kept.columns == documents.columns and sorted(r.doc_id or 0 for r in kept.select("doc_id").collect()) == [0, 1, 2, 5, 6]
