@@ -66,6 +66,8 @@ class Rule:
     score: float
     hint: str
     bonus: float = 0.3
+    #: Whether a match that is not confirmed may hide one that starts inside it, so that each start is checked.
+    overlapping: bool = False
 
 
 BASE = (
@@ -76,9 +78,18 @@ BASE = (
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: count_between(m, 9, 15), 0.6, r"(?i)phone|call|tel|mobile|fax"),
 )
 
+#: Characters of an account number, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
+        + "|".join(rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])" for n, names in IBAN_LENGTHS.items()) + ")")
+
 #: Found besides the base kinds. The national number has no checksum, so it needs a word that speaks for it.
 FURTHER = (
-    Rule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", mod97, 0.7, r"(?i)iban|account|bank"),
+    Rule("iban", IBAN, mod97, 0.7, r"(?i)iban|account|bank", overlapping=True),
     Rule("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)"), 0.3,
          r"(?i)\bssn\b|social security|national id"),
 )
@@ -86,9 +97,17 @@ FURTHER = (
 THRESHOLD, NEARBY = 0.5, 40
 
 
-def _parts(text: Column, rule: Rule) -> tuple[Column, Column]:
-    """The text between the matches (one more than there are matches), and the matches."""
-    return F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+def _with_parts(documents: DataFrame, rule: Rule, between: str, matches: str) -> DataFrame:
+    """Adds the text between the matches (one more than there are matches), and the matches."""
+    text, pattern = F.col("text"), F.lit(rule.pattern)
+    if rule.overlapping:
+        # The confirmed ones among all starts are then looked up as they are written: letters, digits and spaces.
+        starts = F.regexp_extract_all(text, F.lit(f"(?=({rule.pattern}))"), F.lit(1))
+        documents = documents.withColumn(matches, F.array_distinct(F.filter(starts, rule.confirm)))
+        written = F.concat(F.lit("(?<![A-Za-z0-9])(?:"), F.array_join(matches, "|"), F.lit(")(?![A-Za-z0-9])"))
+        documents = documents.withColumn(matches, F.when(F.size(matches) > 0, written).otherwise("(?!)"))
+        pattern = F.col(matches)
+    return documents.withColumns({between: F.split(text, pattern, -1), matches: F.regexp_extract_all(text, pattern, F.lit(0))})
 
 
 def _score(rule: Rule, match: Column, before: Column, after: Column) -> Column:
@@ -121,8 +140,7 @@ def find_personal_data(documents: DataFrame, rules: tuple[Rule, ...] = BASE + FU
     """
     found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for r in rules:
-        between, matches = _parts(F.col("text"), r)
-        found = found.withColumns({f"between_{r.kind}": between, f"matches_{r.kind}": matches})
+        found = _with_parts(found, r, f"between_{r.kind}", f"matches_{r.kind}")
     spans = [_spans(F.col(f"between_{r.kind}"), F.col(f"matches_{r.kind}"), r) for r in rules]
     return found.select("doc_id", F.concat(*spans).alias("findings"))
 
@@ -134,10 +152,11 @@ def redact(documents: DataFrame, rules: tuple[Rule, ...] = (BASE[0], FURTHER[0],
     the number of rows stay; null texts stay null. Write the result before using it more than once.
     """
     names = documents.columns
-    out = documents
+    out, unused = documents, max(names, key=len)
+    between, matches = f"{unused}_between", f"{unused}_matches"
     for r in rules:
-        between, matches = _parts(F.col("text"), r)
-        out = out.withColumn("text", F.when(F.col("text").isNotNull(), _replaced(F.col("text"), between, matches, r)))
+        out = _with_parts(out, r, between, matches)
+        out = out.withColumn("text", F.when(F.col("text").isNotNull(), _replaced(F.col("text"), F.col(between), F.col(matches), r)))
     return out.select(*names)
 
 

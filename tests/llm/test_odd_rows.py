@@ -71,6 +71,17 @@ def test_checksums(spark):
     assert ("card", "4111 1111 1111 1111") in [(f.kind, text[f.start:f.end]) for f in found]
 
 
+def test_account_numbers_before_other_words(spark):
+    # Made-up text around the example numbers of the standard.
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    texts = [f"{gb} BIC", f"{gb} 2024-05-01", f"{gb} {de}", f"BE12 3456 {de}", f"{gb.replace(' ', '')} {gb} X"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[texts[r.doc_id][f.start:f.end] for f in r.findings if f.kind == "iban"] for r in pii.find_personal_data(documents).orderBy("doc_id").collect()]
+    assert found == [[gb], [gb], [gb, de], [de], [gb.replace(" ", ""), gb]]
+    hidden = [r.text for r in pii.redact(documents).orderBy("doc_id").collect()]
+    assert hidden == ["[IBAN] BIC", "[IBAN] 2024-05-01", "[IBAN] [IBAN]", "BE12 3456 [IBAN]", "[IBAN] [IBAN] X"]
+
+
 def test_vectors(spark):
     rows = [(0, [1.0, 0.5]), (1, [1.0, None]), (2, None), (3, [float("nan"), 1.0]), (4, [1.0, 0.5]), (5, [0.5]), (5, [0.5]), (None, [9.0, 9.0]), (6, [-1.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
