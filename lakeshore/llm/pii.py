@@ -95,6 +95,8 @@ FURTHER = (
 )
 
 THRESHOLD, NEARBY = 0.5, 40
+#: What stands between the items of a list. A word that speaks for one item speaks for those after it.
+LISTED = r"^[^\p{L}\p{N}]{1,40}(?:(?:and|or)[^\p{L}\p{N}]{1,9})?$"
 
 
 def _with_parts(documents: DataFrame, rule: Rule, between: str, matches: str) -> DataFrame:
@@ -110,16 +112,33 @@ def _with_parts(documents: DataFrame, rule: Rule, between: str, matches: str) ->
     return documents.withColumns({between: F.split(text, pattern, -1), matches: F.regexp_extract_all(text, pattern, F.lit(0))})
 
 
-def _score(rule: Rule, match: Column, before: Column, after: Column) -> Column:
-    near = F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
-    return F.when(rule.confirm(match), F.lit(rule.score) + F.when(near.rlike(rule.hint), rule.bonus).otherwise(0.0)).otherwise(0.0)
+def _near(between: Column, matches: Column, i: Column) -> Column:
+    """The text around match ``i``, other matches included. With what separates them they have two characters at least, so half as many are enough."""
+    reach = NEARBY // 2
+    first = F.greatest(i - reach, F.lit(0))
+    earlier = F.zip_with(F.slice(between, first + 1, i - first), F.slice(matches, first + 1, i - first), lambda b, m: F.concat(F.right(b, F.lit(NEARBY)), m))
+    later = F.zip_with(F.slice(matches, i + 2, reach), F.slice(between, i + 3, reach), lambda m, b: F.concat(m, F.left(F.coalesce(b, F.lit("")), F.lit(NEARBY))))
+    before = F.concat(F.array_join(earlier, ""), F.get(between, i))
+    after = F.concat(F.get(between, i + 1), F.array_join(later, ""))
+    return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
+
+
+def _scores(between: Column, matches: Column, rule: Rule) -> Column:
+    """The score of each match."""
+    def score(m: Column, hinted: Column) -> Column:
+        return F.when(rule.confirm(m), F.lit(rule.score) + F.when(hinted, rule.bonus).otherwise(0.0)).otherwise(0.0)
+
+    if rule.score >= THRESHOLD:
+        return F.transform(matches, lambda m, i: score(m, _near(between, matches, i).rlike(rule.hint)))
+    marks = F.transform(matches, lambda m, i: F.when(_near(between, matches, i).rlike(rule.hint), "y").when(F.get(between, i).rlike(LISTED), "l").otherwise("n"))
+    spread = F.regexp_replace(F.array_join(marks, ""), r"(?:(?<=y)|(?<=l)\G)l", "y")
+    return F.zip_with(matches, F.regexp_extract_all(spread, F.lit("."), F.lit(0)), lambda m, mark: score(m, mark == "y"))
 
 
 def _spans(between: Column, matches: Column, rule: Rule) -> Column:
     """Findings of one rule, in order, with their places in the text."""
-    steps = F.transform(matches, lambda m, i: F.struct(
-        F.length(F.get(between, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("size"),
-        _score(rule, m, F.get(between, i), F.get(between, i + 1)).alias("score")))
+    sizes = F.transform(matches, lambda m, i: F.struct(F.length(F.get(between, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("size")))
+    steps = F.zip_with(sizes, _scores(between, matches, rule), lambda s, x: F.struct(s["gap"].alias("gap"), s["size"].alias("size"), x.alias("score")))
     nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def add(acc: Column, s: Column) -> Column:
@@ -161,9 +180,6 @@ def redact(documents: DataFrame, rules: tuple[Rule, ...] = (BASE[0], FURTHER[0],
 
 
 def _replaced(text: Column, between: Column, matches: Column, rule: Rule) -> Column:
-    def shown(m: Column, i: Column) -> Column:
-        hit = _score(rule, m, F.get(between, i), F.get(between, i + 1)) >= THRESHOLD
-        return F.concat(F.when(hit, f"[{rule.kind.upper()}]").otherwise(m), F.get(between, i + 1))
-
-    return F.when(F.size(matches) == 0, text).otherwise(
-        F.concat(F.get(between, F.lit(0)), F.array_join(F.transform(matches, shown), "")))
+    shown = F.zip_with(matches, _scores(between, matches, rule), lambda m, x: F.when(x >= THRESHOLD, f"[{rule.kind.upper()}]").otherwise(m))
+    rest = F.zip_with(shown, F.slice(between, F.lit(2), F.size(matches)), lambda m, b: F.concat(m, b))
+    return F.when(F.size(matches) == 0, text).otherwise(F.concat(F.get(between, F.lit(0)), F.array_join(rest, "")))

@@ -82,6 +82,17 @@ def test_account_numbers_before_other_words(spark):
     assert hidden == ["[IBAN] BIC", "[IBAN] 2024-05-01", "[IBAN] [IBAN]", "BE12 3456 [IBAN]", "[IBAN] [IBAN] X"]
 
 
+def test_lists_of_national_numbers(spark):
+    # Made-up numbers.
+    numbers = [f"{i}-45-6789" for i in range(123, 153)]
+    texts = ["SSN: " + ", ".join(numbers[:3]), "SSN\n" + "\n".join(numbers), "Parts " + ", ".join(numbers), f"{numbers[0]}, {numbers[1]} (SSN)", f"{numbers[0]}, {numbers[1]}; " + "x" * 50]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [[texts[r.doc_id][f.start:f.end] for f in r.findings if f.kind == "national_id"] for r in pii.find_personal_data(documents).orderBy("doc_id").collect()]
+    assert found == [numbers[:3], numbers, [], numbers[:2], []]
+    hidden = [r.text for r in pii.redact(documents).orderBy("doc_id").collect()]
+    assert [h.count("[NATIONAL_ID]") for h in hidden] == [3, 30, 0, 2, 0] and hidden[2] == texts[2]
+
+
 def test_vectors(spark):
     rows = [(0, [1.0, 0.5]), (1, [1.0, None]), (2, None), (3, [float("nan"), 1.0]), (4, [1.0, 0.5]), (5, [0.5]), (5, [0.5]), (None, [9.0, 9.0]), (6, [-1.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
