@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -23,11 +25,17 @@ WINDOW, END_ID = 4096, 2
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text packed together, on average. The last sequences of each such group are less full.
 GROUP_BYTES = 64 << 20
-#: Words whose ids a task remembers at a time.
+#: Words, and pieces of words, whose ids a task remembers at a time.
 REMEMBERED = 600_000
 #: Python takes these control characters for white space; the vocabulary has ids for them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(rf"[\S{SEPARATORS}]+")
+#: Words of Latin letters, whose lower case and kinds of characters are written out in the vocabulary's pattern below.
+LATIN = re.compile("[\0-\u017f]+")
+PIECE = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºÀ-ÖØ-öø-\u017f]+|[0-9²³¹¼½¾]|[^a-zªµºÀ-ÖØ-öø-\u017f0-9²³¹¼½¾]+")
+
+#: The vocabulary spells bytes as characters: visible ones as they are in Latin-1, the others in order from U+0100 on.
+SHOWN = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class OpenSequences:
@@ -77,29 +85,52 @@ def best_fit_decreasing(sizes: list[int], window: int = WINDOW) -> tuple[list[in
 
 
 class WordIds:
-    """Token ids of texts as little-endian bytes. The vocabulary never joins characters across white space, so words are encoded once and remembered."""
+    """Token ids of texts as little-endian bytes.
+
+    The vocabulary works on pieces of words: runs of letters, single digits and runs of signs, in lower case. It never joins
+    characters across them. So words are cut into pieces once and remembered, and each piece is encoded once.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            block = new[at:at + 10_000]
-            for word, e in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                self.known[word] = b"".join([i.to_bytes(4, "little") for i in e.ids])
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model, self.marks = self.tokenizer.model, [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        if any(mark in text for mark in self.marks):
+            return self._whole(text)
         words = WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
         try:
-            return b"".join([self.known[w] for w in words])
+            return b"".join([self.words[w] for w in words])
         except KeyError:
-            self.learn({*words})
-            return b"".join([self.known[w] for w in words])
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            if len(self.pieces) > REMEMBERED:
+                self.pieces.clear()
+            for w in {*words}.difference(self.words):
+                self.words[w] = self._word(w)
+            return b"".join([self.words[w] for w in words])
+
+    def _word(self, word: str) -> bytes:
+        if not LATIN.fullmatch(word):
+            return self._whole(word)
+        found = []
+        for piece in PIECE.findall(word.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = self.pieces[piece] = _bytes([t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(SHOWN))])
+            found.append(ids)
+        return b"".join(found)
+
+    def _whole(self, text: str) -> bytes:
+        return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(1)
@@ -158,4 +189,4 @@ def pack_documents(documents: DataFrame, vocabulary_dir: str | None = None, with
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     # The row's place in its partition also spreads copies.
     spread = F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(groups))
-    return pieces.withColumn("group", spread).groupBy("group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
+    return pieces.withColumn("group", spread).repartition(groups, "group").groupBy("group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
