@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm import chat, html_text, mixing, packing, pii, piecewise, quality, shards, simhash, vector_search
+from lakeshore.llm import chat, html_text, mixing, packing, pattern_packing, pii, piecewise, quality, shards, simhash, source_terms, value_codes, vector_search
+from lakeshore.llm.common import staged
 from lakeshore.session import prepare
 from lakeshore.sources.tables import read_table
 
@@ -71,3 +74,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 4,096."""
     return packing.pack_documents(read_table(prepare(spark), tables_dir, "documents"))
+
+
+def pattern_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in as few sequences of 1,024 as length patterns need."""
+    return pattern_packing.pack_by_patterns(read_table(prepare(spark), tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short code for every vector, its error, and the error of all vectors with its label."""
+    found, books = value_codes.compress_vectors(read_table(prepare(spark), tables_dir, "embeddings"))
+    codes = staged(found, "vector_codes")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return source_terms.compare_sources(read_table(prepare(spark), tables_dir, "documents"))

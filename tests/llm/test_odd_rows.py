@@ -1,10 +1,11 @@
 """Nulls, empty and long texts, repeated rows, clashing column names and empty tables. All texts are made up."""
 
 import os
+from collections import Counter
 
 import pytest
 
-from lakeshore.llm import chat, html_text, mixing, packing, pii, piecewise, quality, shards, simhash, vector_search
+from lakeshore.llm import chat, html_text, mixing, packing, pattern_packing, pii, piecewise, quality, shards, simhash, source_terms, value_codes, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hash long, size long, fp long, slot long, ticket long, findings string"
 TEXTS = [(1, "one two three four", "a"), (1, "one two three four", "a"), (2, None, "a"), (3, "", None), (4, "  ", "b"), (None, "no id here at all", "b"),
@@ -128,3 +129,67 @@ def test_pages_with_telling_names():
     assert html_text.main_text(f'<div>{story}<div class="share"><a href="/s">Share</a></div></div>') == alone
     links = '<a href="/hidden/places">a</a> <a title="a hidden gem">b</a> <a href="/p?id=menu">c</a>'
     assert html_text.main_text(f"<article>{story}<p>{links}</p></article>") == f"{alone} a b c"
+
+
+def test_pattern_packing_of_odd_rows(documents):
+    rows = pattern_packing.pack_by_patterns(documents).collect()
+    assert sum(r.piece == 0 for r in rows) == len(TEXTS) and {r.doc_id for r in rows} == {i for i, _, _ in TEXTS}
+    assert sorted(r.length for r in rows if r.doc_id == 6)[1:] == [1024] * (sum(r.doc_id == 6 for r in rows) - 1)
+    assert pattern_packing.pack_by_patterns(documents.limit(0)).count() == 0
+
+
+def test_tokens_of_odd_texts(spark):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 5_000, "a" * 5_000, "\n\n x  \t y\r\n", "\x1cof\x1c\x85ce\xa0", "end<|endoftext|> of text", "'s I'll DON'T", "e\u0301 \u00e9 \u4e2d\u6587 \U0001f600"]
+    got = pattern_packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window=1 << 20).collect()
+    assert {r.doc_id: r.length for r in got} == {i: len(whole.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("histogram", [{}, {1: 1}, {1024: 3}, {512: 5}, {600: 10, 424: 10}, {1: 5_000, 1023: 7}, {n: n % 7 for n in range(1, 1025)}, {300: 10 ** 12, 424: 10 ** 12}], ids=str)
+def test_plans_place_every_piece_once(histogram):
+    runs, numbers, room = pattern_packing.plan_sequences(histogram), Counter(), {}
+    for r in sorted(runs, key=lambda r: (r.length, r.first)):
+        assert r.first == numbers[r.length] and r.offset + r.each * r.length <= 1024
+        numbers[r.length] = r.last + 1
+        for sequence in {r.sequence, r.sequence + (r.last - r.first) // r.each}:
+            room[sequence] = room.get(sequence, 0) + min(r.each, r.last - r.first + 1) * r.length
+    assert +numbers == +Counter(histogram) and all(x <= 1024 for x in room.values())
+
+
+def test_codes_of_odd_vectors(spark):
+    rows = [(3, [1.0, 0.5], 1), (1, [1.0, None], 1), (2, None, 1), (4, [float("nan"), 1.0], None), (3, [1.0, 0.5], None), (5, [0.5], None), (None, [-0.001, 9.0], 2)]
+    vectors = spark.createDataFrame([(*r, "x", 1) for r in rows], "vec_id long, embedding array<float>, label int, code string, values int")
+    found, books = value_codes.compress_vectors(vectors, parts=2, entries=2)
+    # Both entries start as the same vector, so all parts go to the first: 256, 256, 128, -1 and 128, 128, 0, 2304. It moves to
+    # their mean, and the second entry then gets the parts nearer to its old place.
+    assert books.tolist() == [[[63], [256]], [[2304], [85]]]
+    assert sum(r.error for r in found.collect()) == 64 ** 2 + 65 ** 2 + 2 * 43 ** 2 + 85 ** 2
+    assert sorted((r.vec_id or 0, r.label or 0) for r in found.collect()) == [(0, 2), (3, 0), (3, 1), (5, 0)]
+    exact, _ = value_codes.compress_vectors(vectors, parts=16, entries=4)
+    assert {r.error for r in exact.collect()} == {0}
+    none, books = value_codes.compress_vectors(vectors.limit(0))
+    assert none.count() == 0 and books.size == 0
+
+
+def test_divergence_of_odd_rows(spark):
+    from test_whole_tables import plain_divergence
+
+    rows = [("en", "a", "The cat. the CAT"), ("en", "a", "The cat. the CAT"), ("en", None, "cat the \u00c9t\u00e9"), ("en", "b", None), (None, None, "cat"), (None, "a", ""), ("de", "x", "1 2 3"),
+            ("fr", "a", "mot " * 400_000), *[("fr", s, "mot juste") for s in "abc"]]
+    documents = spark.createDataFrame([(*r, "x", 1, 1) for r in rows], "lang string, source string, text string, term string, n int, block int")
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    got = [tuple(r) for r in source_terms.compare_sources(documents).select(columns).collect()]
+    assert sorted(got) == sorted(plain_divergence(rows))
+    assert source_terms.compare_sources(documents.limit(0)).count() == 0
+    # Stripes that are written out after each document merge to the same sums.
+    whole, often = (source_terms.term_stripes(documents.na.fill(""), most).groupBy("lang", "term", "source").sum("documents", "n") for most in (10 ** 6, 0))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, often.collect()))
+
+
+def test_shares_of_large_counts():
+    import numpy as np
+
+    count, total = np.array([0, 7, 3 * 10 ** 14]), np.array([10 ** 15, 10 ** 12, 9 * 10 ** 14])
+    assert source_terms.share(count, total, 5).tolist() == [1 + 10 ** 9 * (int(c) + 1) // (int(t) + 5) for c, t in zip(count, total)]

@@ -167,3 +167,73 @@ def test_rotated_chats(spark, sf001, tables):
         assert [m.content for m in r.messages] == [t[2] for t in turns]
         learnt = [r.rendered[s.start:s.end] for s in r.loss_spans]
         assert learnt == [f"{t[2]}<|im_end|>\n" for t in turns if t[1] == r.perspective]
+
+
+def test_pattern_packed_documents(spark, sf001, tables):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {r["doc_id"]: [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 2] for r in tables["documents"]}
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in queries.pattern_packed_documents(spark, sf001).collect():
+        assert r.ids_crc32 == crc32(np.array(ids[r.doc_id][r.start:r.start + r.length], dtype="<u4").tobytes())
+        pieces[r.doc_id].append((r.piece, r.start, r.length))
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for doc_id, parts in pieces.items():
+        first = (len(ids[doc_id]) - 1) % 1024 + 1
+        assert sorted(parts) == [(i, max(0, first + (i - 1) * 1024), 1024 if i else first) for i in range(-(-len(ids[doc_id]) // 1024))]
+    for parts in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(parts)])
+        assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
+    assert pieces.keys() == ids.keys() and len(sequences) <= 1.01 * sum(map(len, ids.values())) / 1024
+
+
+def test_vector_codes(spark, sf001, tables):
+    rows = sorted(tables["embeddings"], key=lambda r: r["vec_id"])
+    v = np.floor(np.array([r["embedding"] for r in rows], dtype=float) * 256).astype(np.int64).reshape(len(rows), 16, -1)
+    books = v[:64].copy()
+
+    def assign():
+        distance = ((v[:, None] - books[None]) ** 2).sum(axis=3)
+        return distance.argmin(axis=1), distance.min(axis=1).sum(axis=1)
+
+    for _ in range(2):
+        nearest = assign()[0]
+        for part in range(16):
+            for entry in {*nearest[:, part].tolist()}:
+                mine = v[nearest[:, part] == entry, part]
+                books[entry, part] = [int(s) // len(mine) for s in mine.sum(axis=0)]
+    nearest, error = assign()
+    of_label = Counter()
+    for r, e in zip(rows, error):
+        of_label[r["label"]] += int(e)
+    digest = hashlib.sha256(",".join(str(x) for part in range(16) for entry in range(64) for x in books[entry, part]).encode()).hexdigest()
+    expected = {(r["vec_id"], bytes(c.astype(np.uint8)).hex(), int(e), of_label[r["label"]], digest) for r, c, e in zip(rows, nearest, error)}
+    got = queries.vector_codes(spark, sf001).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(rows)
+
+
+def plain_divergence(documents):
+    """Rows of the comparison of sources by its definition, with Python's integers. ``documents`` holds lang, source and text."""
+    counts, found_in, expected = defaultdict(Counter), defaultdict(Counter), set()
+    for lang, source, text in ((a or "", b or "", c or "") for a, b, c in documents):
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        counts[lang, source].update(terms)
+        found_in[lang].update({*terms})
+    for lang in found_in.keys() | {lang for lang, _ in counts}:
+        kept = [t for t, n in found_in[lang].items() if n >= 3]
+        of = {s: {t: c[t] for t in kept} for (l, s), c in counts.items() if l == lang}
+        whole = {t: sum(c[t] for c in of.values()) for t in kept}
+        p = {s: {t: 1 + 10 ** 9 * (c[t] + 1) // (sum(c.values()) + len(kept)) for t in kept} for s, c in [*of.items(), (None, whole)]}
+        f = lambda a, b: (a - b) * (a - b) // b
+        for s in of:
+            pairs = [(-sum(f(p[s][t], p[o][t]) for t in kept), o.encode(), o) for o in of if o != s]
+            best = [(-f(p[s][t], p[None][t]), t.encode(), t) for t in kept if of[s][t] and p[s][t] > p[None][t]]
+            for part, items in (("pair", sorted(pairs)), ("term", sorted(best)[:200])):
+                expected |= {(lang, s, part, item, -value, rank) for rank, (value, _, item) in enumerate(items, 1)}
+    return expected
+
+
+def test_source_divergence(spark, sf001, tables):
+    got = [tuple(r) for r in queries.source_divergence(spark, sf001).select("lang", "source", "part", "item", "value", "rank").collect()]
+    assert {*got} == plain_divergence((r["lang"], r["source"], r["text"]) for r in tables["documents"]) and len({*got}) == len(got)
