@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>\n"
+from lakeshore.llm.common import running_totals
 
-SPANS = "array<struct<start:long,end:long>>"
+START, END = "<|im_start|>", "<|im_end|>\n"
 
 
-def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_part: int = 512) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_part: int | None = None) -> DataFrame:
     """One training example per dialogue and participant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``; other columns are
@@ -21,19 +21,22 @@ def rotate_perspectives(turns: DataFrame, narrator: str = "system", turns_per_pa
     ``rendered`` and ``loss_spans``: the code point ranges of ``rendered`` to learn from, which are the
     assistant's words with the end marker that follows them.
 
-    * Dialogues longer than ``turns_per_part`` turn numbers come in parts. A participant has a row
-      for each part in which they speak, so neither a row nor a group grows without bound.
-    * A turn delivered twice with equal speaker and text is said once. Different rows with one turn number
-      follow each other by speaker, then text. Turns without a number come in a part of their own.
+    * Each example holds the whole dialogue, and ``part`` is 0. With ``turns_per_part``, dialogues are cut after so many turn
+      numbers, and a participant has a row for each part in which they speak.
+    * A turn delivered twice with equal number, speaker and text is said once. Different rows with one turn number
+      follow each other by speaker, then text. Turns without a number follow at the end, each of them; if dialogues are cut, as a part of their own.
     * A null or empty text is an empty message. A null speaker is a user without a name and gets no example.
     * Rows without ``conv_id`` are dialogues of one turn each. A dialogue of the narrator alone has no row.
     """
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)
     said = turns.select(
-        "conv_id", F.floor(F.col("turn") / turns_per_part).cast("long").alias("part"),
+        "conv_id", part.cast("long").alias("part"),
         F.struct(F.col("turn").isNull().alias("unplaced"), F.col("turn").alias("turn"), F.col("role").cast("string").alias("speaker"),
                  F.coalesce("text", F.lit("")).alias("content")).alias("said"))
+    unplaced = F.col("said.unplaced")
     dialogues = (said.filter(F.col("conv_id").isNotNull()).groupBy("conv_id", "part")
-                 .agg(F.array_sort(F.collect_set("said")).alias("said")))
+                 .agg(F.collect_set(F.when(~unplaced, F.col("said"))).alias("placed"), F.collect_list(F.when(unplaced, F.col("said"))).alias("unplaced"))
+                 .select("conv_id", "part", F.array_sort(F.concat("placed", "unplaced")).alias("said")))
     alone = said.filter(F.col("conv_id").isNull()).select("conv_id", "part", F.array("said").alias("said"))
     speakers = F.array_distinct(F.transform("said", lambda t: t["speaker"]))
     return (dialogues.unionByName(alone)
@@ -59,13 +62,7 @@ def _piece(message: Column) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
-    """Code point ranges of the bodies to learn from, by a running position over the pieces."""
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def add(acc: Column, piece: Column) -> Column:
-        start = acc["at"] + F.length(piece["head"])
-        end = start + F.length(piece["body"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(piece["learn"], F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
-
-    return F.aggregate(pieces, nothing, add, lambda acc: acc["spans"])
+    """Code point ranges of the bodies to learn from."""
+    ends = running_totals(F.transform(pieces, lambda p: (F.length(p["head"]) + F.length(p["body"])).cast("bigint")))
+    spans = F.zip_with(pieces, ends, lambda p, end: F.struct((end - F.length(p["body"])).alias("start"), end.alias("end"), p["learn"].alias("learn")))
+    return F.transform(F.filter(spans, lambda s: s["learn"]), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))

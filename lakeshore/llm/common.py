@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,33 @@ def word_count(text: Column) -> Column:
     return F.coalesce(starts, F.lit(0)).cast("long")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(sizes: Column, block: int = 256) -> Column:
+    """The sum of each element of ``array<bigint>`` and all before it.
+
+    An array that grows in ``aggregate`` is copied at every step, so sums are first made within blocks, then over the blocks.
+    """
+    def add(sums: Column, n: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + n))
+
+    zero = F.array(F.lit(0).cast("bigint"))
+
+    def of_blocks(sizes: Column) -> Column:
+        # Elements are read one by one, as a slice would copy the whole array.
+        last = F.size(sizes) - 1
+        firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(block))).otherwise(F.array().cast("array<int>"))
+        return F.transform(firsts, lambda at: F.aggregate(F.sequence(at, F.least(at + block - 1, last)), zero, lambda sums, i: add(sums, F.get(sizes, i))))
+
+    shifted = lambda sums, before: F.transform(F.slice(sums, F.lit(2), F.size(sums) - 1), lambda n: n + before)
+    return bound(bound(sizes, of_blocks), lambda blocks: bound(
+        F.aggregate(blocks, zero, lambda sums, b: add(sums, F.element_at(b, -1))),
+        lambda before: F.flatten(F.transform(blocks, lambda b, i: shifted(b, F.get(before, i))))))
+
+
 def numbered(df: DataFrame, group: list[str], order: list[str], rows_per_cell: int = 100_000) -> DataFrame:
     """Adds ``slot``: 0, 1, 2, ... without gaps within each ``group``.
 

@@ -26,11 +26,13 @@ PARTS = HEADINGS | {"p", "li", "dt", "dd", "blockquote", "pre"}
 #: Never part of an article's text.
 DROPPED = frozenset("script style noscript template head title nav footer aside button select textarea input option iframe svg canvas object embed dialog menu".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
-#: Words in class names and ids that speak for a page part around the article. Parts as dense as the article stay all the same.
+#: Words in class names and ids that speak for a page part around the article. Layouts have them too, so a part that wraps the article stays.
 AROUND = re.compile(
     r"(?:^|[^a-z])(?<!has-)(?<!with-)(?<!no-)(?<!has_)(?<!with_)(?<!no_)(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion|s)?|banner|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|masthead|footer"
     r"|comments?|comment-?list|disqus|respond|cookies?|consent|gdpr|notice|notification|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommended"
     r"|widget|pagination|pager|toolbar|skip-?link)(?:$|[^a-z])")
+#: Characters outside of links that an article has at least, where a page part with a telling name could be taken for it.
+LEAST_ARTICLE = 140
 COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|comment-?list|disqus|repl(?:y|ies))(?:$|[^a-z])")
 #: An open element that a new one of the key's kind ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,8 +52,8 @@ class Element:
         self.holds_article = False
 
 
-#: A comment, a tag with its attributes, or other markup. Anything else that starts with "<" is text.
-MARKUP = re.compile(r"""<(?:!--(?s:.*?)-->|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|[!?/][^>]*+>)""")
+#: A comment, a tag with its attributes, or other markup. Anything else that starts with "<" is text. A quote opens a value only after "=".
+MARKUP = re.compile(r"""<(?:!--(?s:.*?)-->|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|[!?/][^>]*+>)""")
 #: One attribute after the other, so that words in a value are not taken for a name.
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 TELLING = re.compile(r"(?i)class|id|role|style|hidden")
@@ -139,18 +141,42 @@ def _whole(html: str) -> str:
     return html[:last] if last >= 0 and html.find(">", last) < 0 and re.match(r"<(?:[/!?]?[a-zA-Z]|/?$|!)", html[last:last + 3]) else html
 
 
+def _spare_wrapper(elements: list[Element]) -> None:
+    """Clears the doubt about an element that wraps the story, as a layout named after its sidebar does.
+
+    That is the one with the most text outside of links, if the rest of the page has less. It must also have the page's main heading or an
+    article's tag, or else next to nothing like an article may be left without it.
+    """
+    unread, sizes, titled = {id(None): False}, Counter(), set()
+    for e in elements:
+        unread[id(e)] = e.around or e.tag == "a" or unread[id(e.parent)]
+    for e in reversed(elements):
+        if not unread[id(e)]:
+            sizes[id(e)] += sum(len(c) - c.count(" ") for c in e.content if isinstance(c, str))
+            if e.tag == "h1" or e.tag in ARTICLES:
+                titled.add(id(e))
+            if not e.doubtful and e.parent:
+                sizes[id(e.parent)] += sizes[id(e)]
+                titled |= {id(e.parent)} if id(e) in titled else set()
+    wrapper = max((e for e in elements if e.doubtful), key=lambda e: (id(e) in titled, sizes[id(e)]))
+    body, left = id(elements[0]), sizes[id(elements[0])]
+    if left < sizes[id(wrapper)] and (id(wrapper) in titled or left < LEAST_ARTICLE and body not in titled):
+        while wrapper:
+            wrapper.doubtful, wrapper = False, wrapper.parent
+
+
 def _measure(elements: list[Element]) -> None:
     """Counts and densities, children before parents. Parts around the article count for nothing, unless they hold it."""
     for e in elements:
         e.chars = e.link_chars = e.link_tags = 0
         e.tags, e.total = 1, 0.0
     for e in reversed(elements):
-        if e.tag in ARTICLES and not e.around or e.holds_article:
+        if not e.doubtful and (e.tag in ARTICLES and not e.around or e.holds_article):
             e.around = e.around and not e.holds_article
             if e.parent:
                 e.parent.holds_article = True
     for e in elements:
-        e.around = e.around or bool(e.parent and e.parent.around)
+        e.around = e.around or e.doubtful or bool(e.parent and e.parent.around)
     for e in reversed(elements):
         if e.around:
             continue
@@ -171,7 +197,7 @@ def _measure(elements: list[Element]) -> None:
         reach = e.chars / max(e.link_chars, 1) * e.tags / max(e.link_tags, 1)
         e.density = e.chars / e.tags * max(0.0, math.log(max(reach, 1.0), max(base, 1.0001)) if e.chars else 0.0)
         e.total += sum(len(c) for c in e.content if isinstance(c, str) and not c.isspace())
-        if e.parent and not e.doubtful:
+        if e.parent:
             e.parent.total += e.density
 
 
@@ -198,6 +224,8 @@ def _text(roots: list[Element]) -> str:
 def main_text(html: str | None) -> str:
     """The article of a page. Empty if the page has no text beside its menus, notices and the like."""
     elements = Page(_whole(html or "")).elements
+    if any(e.doubtful for e in elements):
+        _spare_wrapper(elements)
     _measure(elements)
     best = max((e for e in elements if not e.around), key=lambda e: e.total)
     while best.parent and (best.tag in PARTS or best.tag in INLINE):
@@ -209,14 +237,9 @@ def main_text(html: str | None) -> str:
     # An article tag around the densest part vouches for what else is in it, such as short paragraphs.
     held = next((i for i, e in enumerate(way) if e.tag in ARTICLES), 0)
     beside = {id(e) for e in way[held + 1:]}
-    tagged = way[held].tag in ARTICLES
     for e in elements:
         if e.parent and id(e.parent) in beside and e is not way[held] and id(e) not in beside and not e.around:
             e.around = e.density < threshold and e.tag not in HEADINGS and not _in_line(e)
-            # A line without any element in it is as dense as a paragraph. Outside the article's tag, its name decides.
-            e.around = e.around or tagged and e.doubtful and e.tags == 1 and 2 * e.chars <= elements[0].chars
-        elif e.doubtful and not e.around and id(e) not in beside:
-            e.around = e.density < threshold and 2 * e.chars <= elements[0].chars
     return _text([elements[0]])
 
 

@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<kind:string,start:long,end:long,score:double>>"
-
+from lakeshore.llm.common import running_totals
 
 def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -114,12 +113,12 @@ def _with_parts(documents: DataFrame, rule: Rule, between: str, matches: str) ->
 
 def _near(between: Column, matches: Column, i: Column) -> Column:
     """The text around match ``i``, other matches included. With what separates them they have two characters at least, so half as many are enough."""
-    reach = NEARBY // 2
-    first = F.greatest(i - reach, F.lit(0))
-    earlier = F.zip_with(F.slice(between, first + 1, i - first), F.slice(matches, first + 1, i - first), lambda b, m: F.concat(F.right(b, F.lit(NEARBY)), m))
-    later = F.zip_with(F.slice(matches, i + 2, reach), F.slice(between, i + 3, reach), lambda m, b: F.concat(m, F.left(F.coalesce(b, F.lit("")), F.lit(NEARBY))))
-    before = F.concat(F.array_join(earlier, ""), F.get(between, i))
-    after = F.concat(F.get(between, i + 1), F.array_join(later, ""))
+    reach, count = NEARBY // 2, F.size(matches)
+    earlier = F.transform(F.sequence(F.greatest(i - reach, F.lit(0)), i - 1), lambda j: F.concat(F.right(F.get(between, j), F.lit(NEARBY)), F.get(matches, j)))
+    later = F.transform(F.sequence(i + 1, F.least(i + reach, count - 1)), lambda j: F.concat(F.get(matches, j), F.left(F.get(between, j + 1), F.lit(NEARBY))))
+    before, after = F.get(between, i), F.get(between, i + 1)
+    before = F.when((i > 0) & (F.length(before) < NEARBY), F.concat(F.array_join(earlier, ""), before)).otherwise(before)
+    after = F.when((i < count - 1) & (F.length(after) < NEARBY), F.concat(after, F.array_join(later, ""))).otherwise(after)
     return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
 
 
@@ -137,17 +136,11 @@ def _scores(between: Column, matches: Column, rule: Rule) -> Column:
 
 def _spans(between: Column, matches: Column, rule: Rule) -> Column:
     """Findings of one rule, in order, with their places in the text."""
-    sizes = F.transform(matches, lambda m, i: F.struct(F.length(F.get(between, i)).cast("long").alias("gap"), F.length(m).cast("long").alias("size")))
-    steps = F.zip_with(sizes, _scores(between, matches, rule), lambda s, x: F.struct(s["gap"].alias("gap"), s["size"].alias("size"), x.alias("score")))
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def add(acc: Column, s: Column) -> Column:
-        start = acc["at"] + s["gap"]
-        end = start + s["size"]
-        span = F.array(F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"), s["score"].alias("score")))
-        return F.struct(end.alias("at"), F.when(s["score"] >= THRESHOLD, F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
-
-    return F.aggregate(steps, nothing, add, lambda acc: acc["spans"])
+    sizes = F.transform(matches, lambda m, i: (F.length(F.get(between, i)) + F.length(m)).cast("bigint"))
+    placed = F.zip_with(matches, running_totals(sizes), lambda m, end: F.struct((end - F.length(m)).alias("start"), end.alias("end")))
+    scored = F.zip_with(placed, _scores(between, matches, rule), lambda p, score: F.struct(
+        F.lit(rule.kind).alias("kind"), p["start"].alias("start"), p["end"].alias("end"), score.alias("score")))
+    return F.filter(scored, lambda f: f["score"] >= THRESHOLD)
 
 
 def find_personal_data(documents: DataFrame, rules: tuple[Rule, ...] = BASE + FURTHER) -> DataFrame:

@@ -104,8 +104,28 @@ def test_vectors(spark):
 
 def test_dialogues(spark):
     rows = [(1, 1, "ann", "hi"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 1, "cy", "alone"), (2, 1, "system", "rules"), (3, 600, "ann", "late"), (3, 1, "bob", "early")]
-    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
-    assert sorted((r.conv_id or 0, r.perspective, r.n_turns) for r in got.collect()) == [(0, "cy", 1), (1, "ann", 3), (1, "bob", 3), (3, "ann", 1), (3, "bob", 1)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = lambda rows: sorted((r.conv_id or 0, r.part, r.perspective, r.n_turns) for r in rows.collect())
+    assert found(chat.rotate_perspectives(turns)) == [(0, 0, "cy", 1), (1, 0, "ann", 3), (1, 0, "bob", 3), (3, 0, "ann", 2), (3, 0, "bob", 2)]
+    assert found(chat.rotate_perspectives(turns, turns_per_part=512))[-2:] == [(3, 0, "bob", 1), (3, 1, "ann", 1)]
+
+
+def test_long_dialogues_and_unnumbered_turns(spark):
+    # Made-up turns.
+    rows = [(1, n, ("ann", "bob", "cy")[n % 3] if n < 1_999 else "dee", f"turn {n}") for n in range(2_000)] + [(2, None, "ann", "yes"), (2, None, "ann", "yes"), (2, 1, "bob", "well?")]
+    got = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.perspective, r.n_turns) for r in got) == [(1, "ann", 2_000), (1, "bob", 2_000), (1, "cy", 2_000), (1, "dee", 2_000), (2, "ann", 3), (2, "bob", 3)]
+    for r in got:
+        said = [m.content for m in r.messages if m.role == "assistant"]
+        assert [r.rendered[s.start:s.end] for s in r.loss_spans] == [f"{text}<|im_end|>\n" for text in said]
+    assert [m.content for r in got if r.conv_id == 2 for m in r.messages] == ["well?", "yes", "yes"] * 2
+
+
+def test_texts_with_very_many_findings(spark):
+    # Made-up addresses.
+    text = " ".join(f"user{i}@example.com" for i in range(100_000))
+    [row] = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row.findings) == 100_000 and all(text[f.start:f.end] == f"user{i}@example.com" for i, f in enumerate(row.findings))
 
 
 def test_pages():
@@ -193,3 +213,19 @@ def test_shares_of_large_counts():
 
     count, total = np.array([0, 7, 3 * 10 ** 14]), np.array([10 ** 15, 10 ** 12, 9 * 10 ** 14])
     assert source_terms.share(count, total, 5).tolist() == [1 + 10 ** 9 * (int(c) + 1) // (int(t) + 5) for c, t in zip(count, total)]
+
+
+@pytest.mark.parametrize("tag", ['<p class="a"">', "<p class='a''>", '<p class="a" ">', "<p title=it's>", '<p data-x = "1>2" \' class=b>'])
+def test_pages_with_stray_quotes(tag):
+    story = "".join(f"{tag}{'Plain words of the story go on for a while. ' * 6}part {i}</p>" for i in range(5))
+    text = html_text.main_text(f'<div><h1>Title</h1>{story}</div><div class="menu">Menu</div>')
+    assert text.startswith("Title Plain") and text.count("part") == 5 and text.endswith("part 4")
+
+
+@pytest.mark.parametrize("around", ['<div class="comments">{}</div>', '<section id="comment-list">{}</section>', '<div class="sidebar">{}</div>', '<div id="right-sidebar"><div>{}</div></div>', '<div class="advert">{}</div>'])
+@pytest.mark.parametrize("page", ["<article>{story}</article>{around}", "<div>{story}{around}</div>", "<div>{around}<div>{story}</div></div>", '<div class="layout sidebar-right"><article>{story}</article>{around}</div>'])
+def test_long_parts_beside_the_story(page, around):
+    story = "<h1>Title</h1>" + "".join(f"<p>{'Plain words of the story go on for a while. ' * 6}part {i}</p>" for i in range(5))
+    other = "".join(f"<p>{'What others say about it is even longer than that. ' * 9}</p>" for i in range(9))
+    text = html_text.main_text(page.format(story=story, around=around.format(other)))
+    assert text.startswith("Title Plain") and text.endswith("part 4") and "others" not in text
