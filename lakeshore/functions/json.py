@@ -110,6 +110,17 @@ def equal_by_value(fields: Column) -> Column:
     return F.to_json(F.try_parse_json(F.to_json(F.transform_values(fields, plain))))
 
 
+def document_value(body: Column, entity: Column) -> Column:
+    """Text that is equal for documents ``{"<entity>": {...}}`` of equal value, whatever the order of keys, white space and spelling of numbers.
+
+    Numbers with an exponent inside nested fields keep their own spelling. Bodies too long for a variant are compared as they are.
+    """
+    fields = variant_object(F.try_parse_json(body))
+    record = variant_object(F.try_element_at(fields, entity))
+    others = F.map_filter(fields, lambda k, _: k != entity)
+    return F.coalesce(F.concat(equal_by_value(record), equal_by_value(others)), body)
+
+
 def number_as_written(text: Column, field: str, value: Column) -> Column:
     """The number ``value`` of ``field`` as ``text`` spells it (``7.0``, ``1.50``, ``1e3``); a variant keeps only its value."""
     spelled = F.regexp_extract_all(text, F.lit(rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))

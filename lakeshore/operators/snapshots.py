@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import (
     element_texts,
+    equal_by_value,
     field_texts,
     is_single_json,
     variant_array,
@@ -163,8 +164,8 @@ def drop_nested(obj: Column, keep: tuple[str, ...] = ()) -> Column:
 
 
 def canonical(obj: Column) -> Column:
-    """JSON text of an object with sorted keys: equal for records equal as JSON values."""
-    return F.to_json(obj)
+    """JSON text of an object with sorted keys: equal for records equal as JSON values, so ``1e2`` equals ``100``."""
+    return F.coalesce(equal_by_value(obj), F.to_json(obj))
 
 
 def nested_objects(parent: DataFrame, field: str, text_col: str = "fields", obj_col: str = "obj") -> DataFrame:

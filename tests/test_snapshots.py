@@ -89,3 +89,11 @@ def test_required_fields_report_first_missing(spark):
     df = spark.createDataFrame([(ROOT + "FULL_01-01-2020.json", body)], "path string, body string")
     rows = sorted((r.pos, r.reason, r.field) for r in P._snapshot_rejects(df, S.FARM_FIELDS).collect())
     assert rows == [(0, "missing_field", "Name"), (1, "not_object", None)]
+
+
+def test_records_are_compared_by_value(spark):
+    # Made-up records: the first three are equal.
+    bodies = ['{"Eid": "u", "n": 100, "x": 1.5}', '{"n": 1e2, "x": 1.50, "Eid": "u"}', '{"x":15e-1,"Eid":"u","n":100.0}', '{"Eid": "u", "n": "100", "x": 1.5}']
+    objects = S.object_fields(S.array_elements(spark.createDataFrame([("p", f"[{','.join(bodies)}]")], "path string, body string")))
+    keys = [r.k for r in objects.orderBy("pos").select(S.canonical(objects.obj).alias("k")).collect()]
+    assert keys[0] == keys[1] == keys[2] != keys[3]
