@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 WINDOW, END_ID = 4096, 2
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text packed together, on average. The last sequences of each such group are less full.
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 32 << 20
 #: Words, and pieces of words, whose ids a task remembers at a time.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Python takes these control characters for white space; the vocabulary has ids for them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(rf"[\S{SEPARATORS}]+")
