@@ -1,16 +1,17 @@
 """Nightly import of new extract partitions into lasting tables.
 
-A run writes its rows into a new folder and, as its last step for an extract, adds a line to that extract's ``runs`` table: the folder,
-the partitions in it and the number of rows. Only folders named there belong to the target, so a run that dies leaves
-nothing behind that a reader sees, and the next run imports its partitions.
+A run first writes down which partitions it is going to import, then their rows into a new folder. As its last step for an extract it adds
+a line to that extract's ``runs`` table: the folder, the partitions in it and the number of rows. Only folders named there belong to the target,
+so a run that dies leaves nothing behind that a reader sees, and the next run imports its partitions.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import masking as X
@@ -38,18 +39,27 @@ def imported(spark: SparkSession, base: str, target: str) -> DataFrame:
     return spark.read.parquet(*[r["folder"] for r in finished_runs(spark, base, target).select("folder").collect()])
 
 
-def import_partitions(extract: DataFrame, rules: list[X.MaskRule], to_rows, base: str, target: str, run: int, loaded_at) -> None:
-    """Append the rows of all partitions that no finished run has imported.
+def import_partitions(extract: DataFrame, to_rows: Callable[[DataFrame], DataFrame], base: str, target: str, run: int) -> None:
+    """Append what ``to_rows`` makes of all partitions that no finished run has imported.
 
-    Partitions are days, so their list is short; as a filter it keeps the scan to new folders.
+    The list of new partitions stays in Spark. It has one row for each day, so it is broadcast, and a scan of an extract kept in ``dt`` folders
+    opens only the new ones (dynamic partition pruning).
     """
-    spark = extract.sparkSession
+    spark, name = extract.sparkSession, uuid.uuid4().hex
+    folder, plans = f"{base}/{target}/rows/{name}", f"{base}/{target}/planned"
     done = finished_runs(spark, base, target).select(F.explode("partitions").alias("dt"))
-    new = [r["dt"] for r in extract.select(F.col("dt").cast("string")).distinct().join(done, "dt", "left_anti").orderBy("dt").collect()]
-    folder = f"{base}/{target}/rows/{uuid.uuid4().hex}"
-    to_rows(extract.where(F.col("dt").isin(new)), rules, loaded_at).write.parquet(folder)
-    rows = spark.read.parquet(folder).count()
-    spark.createDataFrame([(run, folder, new, rows)], RUNS).coalesce(1).write.mode("append").parquet(f"{base}/{target}/runs")
+    new = extract.select(F.col("dt").cast("string")).distinct().join(done, "dt", "left_anti")
+    new.select(F.lit(name).alias("folder"), "dt").coalesce(1).write.mode("append").parquet(plans)
+    planned = spark.read.schema("folder string, dt string").parquet(plans).where(F.col("folder") == name).select(F.col("dt").cast(extract.schema["dt"].dataType))
+    to_rows(new_rows(extract, planned)).write.parquet(folder)
+    counted = spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("rows"))
+    listed = planned.agg(F.array_sort(F.collect_list(F.col("dt").cast("string"))).alias("partitions"))
+    listed.join(counted).select(F.lit(run).alias("run"), F.lit(folder).alias("folder"), "partitions", "rows").coalesce(1).write.mode("append").parquet(f"{base}/{target}/runs")
+
+
+def new_rows(extract: DataFrame, planned: DataFrame) -> DataFrame:
+    """The rows of the planned partitions."""
+    return extract.join(F.broadcast(planned), "dt", "left_semi")
 
 
 def import_new_partitions(spark: SparkSession, tables_dir: str, base: str, run: int, before: str | None = None, now=None) -> None:
@@ -65,7 +75,7 @@ def import_new_partitions(spark: SparkSession, tables_dir: str, base: str, run:
             if before is not None:
                 extract = extract.where(F.col("dt").cast("string") < before)
             rules = X.load_policy(read_table(spark, tables_dir, "mask_rules"), policy)
-            import_partitions(extract, rules, to_rows, base, target, run, stamp)
+            import_partitions(extract, lambda rows: to_rows(rows, rules, stamp), base, target, run)
         except Exception as error:
             failed[target] = error
     if failed:
@@ -84,9 +94,7 @@ def nightly_extract_import(spark: SparkSession, tables_dir: str, cut: str = "202
     report = None
     for target in EXTRACTS:
         runs = finished_runs(spark, base, target).select("run", "partitions", "rows")
-        upto = runs.select(F.col("run").alias("_run"), F.col("rows").alias("_rows"))
-        rows = runs.join(upto, F.col("_run") <= F.col("run")).groupBy("run").agg(
-            F.first(F.size("partitions")).cast("long").alias("partitions"), F.first("rows").alias("rows_added"),
-            F.sum("_rows").alias("target_rows")).select(F.lit(target).alias("extract"), "*")
+        rows = runs.select(F.lit(target).alias("extract"), "run", F.size("partitions").cast("long").alias("partitions"), F.col("rows").alias("rows_added"),
+                           F.sum("rows").over(Window.orderBy("run")).alias("target_rows"))
         report = rows if report is None else report.unionByName(rows)
     return report

@@ -11,6 +11,7 @@ from lakeshore.layout import DEFAULT_LAYOUT, LakeLayout
 from lakeshore.operators import snapshots as S
 from lakeshore.session import prepare, run_dir
 from lakeshore.sinks.loads import Load
+from lakeshore.sources.arrays import array_file_elements
 from lakeshore.sources.tables import read_bodies, read_table
 
 
@@ -48,9 +49,20 @@ def select_snapshot_files_compat(spark: SparkSession, tables_dir: str,
     )
 
 
-def read_json_arrays(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per element of every ``.json`` snapshot file that is one JSON array. Other files go to table ``rejects``."""
+def read_json_arrays(spark: SparkSession, tables_dir: str, out_dir: str | None = None, from_store: bool = False) -> DataFrame:
+    """One row per element of every ``.json`` snapshot file that is one JSON array. Other files go to table ``rejects``.
+
+    With ``from_store`` the files are read by their paths, a large one by many tasks at once, in place of the stored bodies.
+    """
     prepare(spark)
+    if from_store:
+        paths = read_table(spark, tables_dir, "snapshot_files").select("path", "size").where(F.col("path").endswith(".json"))
+        elements, rejected = array_file_elements(paths)
+        load = Load(spark, out_dir or run_dir(spark, "read_json_arrays"))
+        load.write("rejects", rejected.select("path", F.lit("not_array").alias("reason")))
+        load.finish()
+        return elements.select("path", F.col("pos").cast("int"), "element",
+                               S.variant_object(F.try_parse_json("element")).isNotNull().alias("is_object"))
     files = read_bodies(spark, tables_dir, "snapshot_files").select("path", "body").where(
         F.col("path").endswith(".json")
     )
