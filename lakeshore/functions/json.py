@@ -100,14 +100,21 @@ def element_texts(json_text: Column) -> Column:
     return F.transform(F.from_json(_marked(json_text), "array<string>"), _unmarked)
 
 
+def _plain(value: Column) -> Column:
+    """A variant whose number, if it has an exponent, is a plain decimal where that is exact."""
+    number = value.try_cast("double")
+    exact = number.try_cast("decimal(38,10)")
+    return F.when((F.schema_of_variant(value) == "DOUBLE") & (exact.cast("double") == number), exact.cast("variant")).otherwise(value)
+
+
 def equal_by_value(fields: Column) -> Column:
     """JSON text of a ``map<string,variant>``, equal for equal objects: ``1e2`` as ``100``, keys in order."""
-    def plain(_: Column, v: Column) -> Column:
-        number = v.try_cast("double")
-        exact = number.try_cast("decimal(38,10)")
-        return F.when((F.schema_of_variant(v) == "DOUBLE") & (exact.cast("double") == number), exact.cast("variant")).otherwise(v)
+    return F.to_json(F.try_parse_json(F.to_json(F.transform_values(fields, lambda _, v: _plain(v)))))
+
 
-    return F.to_json(F.try_parse_json(F.to_json(F.transform_values(fields, plain))))
+def value_texts(fields: Column) -> Column:
+    """JSON text of each value of a ``map<string,variant>``, equal for equal values. A JSON null is the text ``null``."""
+    return F.transform_values(fields, lambda _, v: F.when(F.is_variant_null(v), F.lit("null")).otherwise(F.to_json(F.try_parse_json(F.to_json(_plain(v))))))
 
 
 def document_value(body: Column, entity: Column) -> Column:

@@ -140,6 +140,11 @@ NOT_IN_HISTORY = {"legacycustomerid", "extractdate", "customername", "customerbi
                   "customerbillingaddressline2", "billingcity", "billingpostal", "billingphonenumber", "cellphonenumber"}
 
 
+def customer_state() -> F.Column:
+    """The attributes of a customer row whose changes count, '' as NULL."""
+    return F.struct(*[blank_to_null(F.col(c)).alias(c) for c in CUSTOMER_COLUMNS if c not in NOT_IN_HISTORY])
+
+
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for each customer and period in which no attribute changed: ``valid_from`` up to before ``valid_to``.
 
@@ -147,30 +152,32 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     nothing. Days are reduced to one row before the window, which then holds one customer's days.
     """
     prepare(spark)
-    names = [c for c in CUSTOMER_COLUMNS if c not in NOT_IN_HISTORY]
-    state = F.struct(*[blank_to_null(F.col(c)).alias(c) for c in names])
     days = read_table(spark, tables_dir, "customer_extract").where(_has_text("legacycustomerid")).groupBy(
         "legacycustomerid", F.col("dt").cast("string").alias("valid_from")).agg(
-        F.max(F.struct("extractdate", state.alias("state")))["state"].alias("state"))
+        F.max(F.struct("extractdate", customer_state().alias("state")))["state"].alias("state"))
     by_day = Window.partitionBy("legacycustomerid").orderBy("valid_from")
     starts = days.withColumn("before", F.lag("state").over(by_day)).where(~F.col("state").eqNullSafe(F.col("before")))
     return starts.select("legacycustomerid", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "state.*")
 
 
-def farm_area_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total current farm area per customer and area unit from each farm's latest extract row.
+def latest_farms(farm_extract: DataFrame, *period: str) -> DataFrame:
+    """``customerid``, ``area`` and ``uom`` of each farm's latest row, for each ``period`` if given.
 
-    The latest row per farm is one ``max_by`` aggregate (greatest ``dt``, then area,
-    customer and unit), which combines map-side instead of ranking in a window.
+    The latest row is one ``max_by`` aggregate (greatest ``dt``, then area, customer and unit), which combines map-side
+    instead of ranking in a window.
     """
-    prepare(spark)
-    farms = read_table(spark, tables_dir, "farm_extract").where(_has_text("farmid")).withColumn(
-        "area", plain_decimal(F.col("totalfarmarea")))
-    latest = farms.groupBy("farmid").agg(F.max_by(
+    farms = farm_extract.where(_has_text("farmid")).withColumn("area", plain_decimal(F.col("totalfarmarea")))
+    return farms.groupBy("farmid", *period).agg(F.max_by(
         F.struct("customerid", "area", "totalfarmareauom"),
         F.struct("dt", "area", "customerid", "totalfarmareauom")).alias("w")).select(
-        "farmid", "w.customerid", "w.area",
+        "farmid", *period, "w.customerid", "w.area",
         blank_to_null(F.upper(F.trim(F.col("w.totalfarmareauom")))).alias("uom"))
+
+
+def farm_area_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total current farm area per customer and area unit from each farm's latest extract row."""
+    prepare(spark)
+    latest = latest_farms(read_table(spark, tables_dir, "farm_extract"))
     customers = read_table(spark, tables_dir, "customer_extract").where(F.col("legacycustomerid").isNotNull()).select(
         F.col("legacycustomerid").alias("customerid")).distinct().withColumn("_known", F.lit(True))
     return latest.join(customers, "customerid", "left").groupBy("customerid", "uom").agg(

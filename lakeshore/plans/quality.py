@@ -52,3 +52,13 @@ def extract_quality_by_day(spark: SparkSession, tables_dir: str, out_dir: str |
         profile = profile_by_day(imported(spark, base, name)).select(F.lit(name).alias("extract_name"), "*")
         report = profile if report is None else report.unionByName(profile)
     return report
+
+
+# Reference SQL (DuckDB dialect) with exact numbers of different values, which small tables have too.
+EXTRACT_QUALITY_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{name}' AS extract_name, d.column_name, d.dt, d.row_count, d.filled, d.distinct_values,
+       (SELECT count(DISTINCT v) FROM {name}_v e WHERE e.column_name = d.column_name AND e.dt <= d.dt AND trim(v, ' ') <> '') AS distinct_so_far
+FROM (SELECT column_name, dt, count(*) AS row_count, count(*) FILTER (WHERE trim(v, ' ') <> '') AS filled,
+             count(DISTINCT v) FILTER (WHERE trim(v, ' ') <> '') AS distinct_values FROM {name}_v GROUP BY ALL) d""" for name in EXTRACTS)
+EXTRACT_QUALITY_SQL = "WITH " + ",\n".join(
+    f"{name}_v AS (FROM {name} UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE dt))))" for name in EXTRACTS) + EXTRACT_QUALITY_SQL

@@ -307,19 +307,26 @@ def orphan_fields(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEF
         "region", "id", "farmid")
 
 
-def snapshot_current_farms(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Current state of each farm per region after applying the selected deltas and updates."""
-    prepare(spark)
+def current_farms(spark: SparkSession, tables_dir: str, layout: LakeLayout, **columns: F.Column) -> DataFrame:
+    """``columns`` of each farm's winning record per region, and how many records it had.
+
+    The latest file wins; on one day an update beats a delta and a delta a full snapshot; within a file the last record.
+    """
     _, farms = _flat(spark, tables_dir, "farm", S.FARM_FIELDS, None, layout)
     rank = F.when(F.col("kind") == "UPDATE", 2).when(F.col("kind") == "DELTA", 1).otherwise(0)
-    active_v = F.try_element_at(F.col("obj"), F.lit("Active"))
-    active = F.when(F.schema_of_variant(active_v) == "BOOLEAN", active_v.try_cast("boolean"))
-    rows = farms.select("region", "id", "name", plain_decimal(F.col("acres")).alias("acres"), active.alias("active"),
-                        "modifiedtimestamp", F.col("path").alias("source_file"),
+    rows = farms.select("region", "id", F.struct(*[c.alias(name) for name, c in columns.items()]).alias("state"),
                         F.struct("file_date", rank.alias("r"), "pos").alias("_order"))
-    win = F.max_by(F.struct("name", "acres", "active", "modifiedtimestamp", "source_file"), "_order")
-    return rows.groupBy("region", "id").agg(win.alias("w"), F.count(F.lit(1)).alias("versions")).select(
-        "region", "id", "w.name", "w.acres", "w.active", "w.modifiedtimestamp", "w.source_file", "versions")
+    return rows.groupBy("region", "id").agg(F.max_by("state", "_order").alias("w"), F.count(F.lit(1)).alias("versions")).select(
+        "region", "id", "w.*", "versions")
+
+
+def snapshot_current_farms(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Current state of each farm per region after applying the selected deltas and updates."""
+    prepare(spark)
+    active = F.try_element_at(F.col("obj"), F.lit("Active"))
+    return current_farms(spark, tables_dir, layout, name=F.col("name"), acres=plain_decimal(F.col("acres")),
+                         active=F.when(F.schema_of_variant(active) == "BOOLEAN", active.try_cast("boolean")),
+                         modifiedtimestamp=F.col("modifiedtimestamp"), source_file=F.col("path"))
 
 
 def resolve_choice(spark: SparkSession, tables_dir: str, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
