@@ -25,6 +25,8 @@ WINDOW, END_ID = 4096, 2
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text packed together, on average. The last sequences of each such group are less full.
 GROUP_BYTES = 32 << 20
+#: Rows whose texts and ids a task holds as Python values at a time.
+ROWS_AT_ONCE = 500
 #: Words, and pieces of words, whose ids a task remembers at a time.
 REMEMBERED = 300_000
 #: Python takes these control characters for white space; the vocabulary has ids for them.
@@ -155,7 +157,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary_dir: str | None = None, wi
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids_of = _word_ids(vocabulary.value)
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, max(len(whole), 1), ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = ids_of(text or "") + end
