@@ -28,7 +28,7 @@ GROUP_BYTES = 32 << 20
 #: Rows whose texts and ids a task holds as Python values at a time.
 ROWS_AT_ONCE = 500
 #: Words, and pieces of words, whose ids a task remembers at a time.
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 #: Python takes these control characters for white space; the vocabulary has ids for them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile(rf"[\S{SEPARATORS}]+")
