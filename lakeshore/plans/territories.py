@@ -42,8 +42,10 @@ def salesrep_territories(spark: SparkSession, tables_dir: str, months: tuple[str
         F.count(F.lit(1)).alias("farms"), F.sum("area").alias("area"))
     customers = known("customer_extract").where("legacycustomerid <> ''").groupBy(F.col("legacycustomerid").alias("customerid"), "month").agg(
         F.max(F.struct("dt", "extractdate", customer_state().alias("state")))["state"]["defaultsalesrepid"].alias("salesrep_id"))
+    # One row for each customer and month is far more than the extract's size lets expect, so it must not be broadcast.
+    reps = every_month(customers, "customerid", months).hint("merge")
     names = F.array(*map(F.lit, months))
-    return farms.join(every_month(customers, "customerid", months), ["customerid", "month"], "left").groupBy("month", "salesrep_id", "uom").agg(
+    return farms.join(reps, ["customerid", "month"], "left").groupBy("month", "salesrep_id", "uom").agg(
         F.sum("farms").alias("farms"), F.count_if(F.col("customerid") != "").alias("customers"), F.sum("area").alias("total_area")).withColumn(
         "month", names[F.col("month")])
 
